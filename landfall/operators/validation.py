@@ -4,7 +4,7 @@ The whole path is column expressions over a DataFrame of lines, so a file is val
 every task that holds some of its lines, with no per-row Python:
 
   file versions --header check--> usable files (one row per object version, small)
-  lines --join usable files--> fields --contract checks--> failures --> valid | rejected
+  lines --join usable files--> fields --contract checks--> error text --> valid | rejected
 
 The file table is joined to the lines by broadcast once its size is proven small, so the
 lines are never shuffled.
@@ -15,16 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.casting import (
-    parse_as,
-    parse_boolean,
-    parse_date,
-    parse_float,
-    parse_integer,
-    parse_timestamp,
-)
+from landfall.functions.casting import can_fail, parse_as
 from landfall.functions.text import strip_bom
-from landfall.operators.contracts import Contract
+from landfall.operators.contracts import Contract, FieldSpec
 from landfall.operators.joins import broadcast_if_bounded
 
 # One CSV field: a quoted field running to its closing quote (commas and doubled quotes
@@ -33,6 +26,12 @@ from landfall.operators.joins import broadcast_if_bounded
 # the matcher iterative on long fields.
 FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+(?=,|\z))'
 
+# Failure reasons, and the separator between failures in a line's error text.
+MISSING = "missing"
+BAD_TYPE = "bad_type"
+FIELD_COUNT = "field_count"
+ERROR_SEPARATOR = "; "
+
 # A whole field that is properly quoted.
 QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
@@ -43,8 +42,13 @@ def split_fields(line: Column) -> Column:
     A blank line has one empty field. Nothing else is trimmed or changed.
     """
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), unquote(raw)).otherwise(raw)
+
+
+def unquote(fields: Column) -> Column:
+    """Remove the enclosing quotes of quoted fields and read "" inside them as "."""
     return F.transform(
-        raw,
+        fields,
         lambda f: F.when(
             f.rlike(QUOTED_PATTERN),
             F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"'),
@@ -99,23 +103,6 @@ def file_headers(lines: DataFrame, routes: DataFrame, specs: DataFrame) -> DataF
     )
 
 
-def _type_ok(value: Column, type_name: Column) -> Column:
-    return (
-        F.when(type_name == "FLOAT", parse_float(value).isNotNull())
-        .when(type_name == "INTEGER", parse_integer(value).isNotNull())
-        .when(type_name == "BOOLEAN", parse_boolean(value).isNotNull())
-        .when(type_name == "DATE", parse_date(value).isNotNull())
-        .when(type_name == "TIMESTAMP", parse_timestamp(value).isNotNull())
-        .otherwise(F.lit(True))
-    )
-
-
-def field_value(fields: Column, header: Column, name: Column | str) -> Column:
-    """The text bound to a header name; null when the name is absent or the field empty."""
-    key = F.lit(name) if isinstance(name, str) else name
-    return F.nullif(F.get(fields, F.array_position(header, key).cast("int") - 1), F.lit(""))
-
-
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines after line 1 of the given file versions, except copies of the header."""
     side = broadcast_if_bounded(files)
@@ -123,52 +110,125 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return joined.filter(F.col("line") != F.col("header_line"))
 
 
-def annotate(lines: DataFrame, files: DataFrame) -> DataFrame:
+def slot_positions(contracts: dict[str, Contract]) -> list[Column]:
+    """Per file: where each field of its contract sits in its header.
+
+    Slot j holds the 0-based header position of the j-th contract field (negative when the
+    header lacks the name). Computed once per file version, on the small side of the join,
+    so a line only indexes its field array.
+    """
+    width = max((len(c.fields) for c in contracts.values()), default=0)
+    slots = []
+    for j in range(width):
+        position = None
+        for name in sorted(contracts):
+            fields = contracts[name].fields
+            if j >= len(fields):
+                continue
+            found = F.array_position(F.col("header"), F.lit(fields[j].name)).cast("int") - 1
+            cond = F.col("contract") == F.lit(name)
+            position = F.when(cond, found) if position is None else position.when(cond, found)
+        slots.append(position.alias(slot_position(j)))
+    return slots
+
+
+def slot_position(j: int) -> str:
+    return f"_pos{j}"
+
+
+def slot_value(j: int) -> str:
+    return f"_value{j}"
+
+
+def field_failure(spec: FieldSpec, value: Column) -> Column | None:
+    """'name: missing' for a required null, 'name: bad_type' for a value not of its type."""
+    failure = None
+    if spec.required:
+        failure = F.when(value.isNull(), F.lit(f"{spec.name}: {MISSING}"))
+    if can_fail(spec.type):
+        bad = value.isNotNull() & parse_as(value, spec.type).isNull()
+        failure = (F.when if failure is None else failure.when)(bad, F.lit(f"{spec.name}: {BAD_TYPE}"))
+    return failure
+
+
+def slot_failure(contracts: dict[str, Contract], j: int) -> Column | None:
+    """The failure of slot j under the line's contract, or null."""
+    failure = None
+    for name in sorted(contracts):
+        fields = contracts[name].fields
+        if j >= len(fields):
+            continue
+        check = field_failure(fields[j], F.col(slot_value(j)))
+        if check is None:
+            continue
+        cond = F.col("contract") == F.lit(name)
+        failure = F.when(cond, check) if failure is None else failure.when(cond, check)
+    return failure
+
+
+def annotate(lines: DataFrame, files: DataFrame, contracts: dict[str, Contract]) -> DataFrame:
     """Bind and validate the data lines of ``files`` (rows of ``file_headers``).
 
-    Adds ``fields``, ``field_count``, ``count_ok`` and ``failures``, an array of
-    (field, reason) structs: a wrong field count is the single failure (field null, reason
-    'field_count'); otherwise each contract field in order may fail as 'missing' (required
-    and null) or 'bad_type' (non-null and not of its type). Lines of unusable files are
-    counted but not bound: their fields and failures are null.
+    Adds ``fields``, ``field_count``, ``count_ok``, ``error`` and ``valid``, plus one value
+    column per contract slot. A wrong field count is the line's only failure; otherwise each
+    contract field in order may fail as missing (required and null: empty or absent from the
+    header) or bad_type (non-null and not of its type). Lines of unusable files are counted
+    but not bound: their fields, error and valid flag are null.
+
+    Each step is its own projection over the previous one, so every field value is computed
+    once per line and the checks that read it several times share it.
     """
+    width = max((len(c.fields) for c in contracts.values()), default=0)
+    files = files.select("*", F.size("header").alias("_header_size"), *slot_positions(contracts))
     rows = data_lines(lines, files)
-    fields = F.when(F.col("usable"), split_fields(F.col("line")))
-    rows = rows.withColumn("fields", fields).withColumn(
-        "field_count", F.size("fields").cast("int")
+    rows = rows.withColumn("fields", F.when(F.col("usable"), split_fields(F.col("line"))))
+    rows = rows.select(
+        "*",
+        F.size("fields").cast("int").alias("field_count"),
+        *[
+            F.nullif(F.get(F.col("fields"), F.col(slot_position(j))), F.lit("")).alias(slot_value(j))
+            for j in range(width)
+        ],
+    ).withColumn("field_count", F.when(F.col("usable"), F.col("field_count")))
+    rows = rows.withColumn("count_ok", F.col("field_count") == F.col("_header_size"))
+
+    failures = [f for f in (slot_failure(contracts, j) for j in range(width)) if f is not None]
+    checks = F.concat_ws(ERROR_SEPARATOR, *failures) if failures else F.lit("")
+    count_error = F.format_string(
+        f"{FIELD_COUNT}: %d fields for %d header names", F.col("field_count"), F.col("_header_size")
     )
-    rows = rows.withColumn(
-        "field_count", F.when(F.col("usable"), F.col("field_count"))
-    ).withColumn("count_ok", F.col("field_count") == F.size("header"))
-
-    def check(spec: Column) -> Column:
-        value = field_value(F.col("fields"), F.col("header"), spec["name"])
-        reason = F.when(spec["required"] & value.isNull(), F.lit("missing")).when(
-            value.isNotNull() & ~_type_ok(value, spec["type"]), F.lit("bad_type")
-        )
-        return F.struct(spec["name"].alias("field"), reason.alias("reason"))
-
-    per_field = F.filter(F.transform(F.col("specs"), check), lambda x: x["reason"].isNotNull())
-    count_failure = F.array(
-        F.struct(F.lit(None).cast("string").alias("field"), F.lit("field_count").alias("reason"))
-    )
-    failures = F.when(F.col("usable"), F.when(F.col("count_ok"), per_field).otherwise(count_failure))
-    return rows.withColumn("failures", failures)
+    error = F.when(F.col("usable"), F.when(F.col("count_ok"), checks).otherwise(count_error))
+    return rows.withColumn("error", error).withColumn("valid", F.col("error") == F.lit(""))
+
 
+def keep_rows(annotated: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds, evaluated after the checks.
 
-def is_valid(annotated: DataFrame) -> Column:
-    return F.size(annotated["failures"]) == 0
+    A plain filter on a computed flag would be pushed below the projections that compute
+    it, re-evaluating the split and every check in the filter; a generator of zero or one
+    row per line keeps each computed once.
+    """
+    return annotated.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def error_text(failures: Column) -> Column:
-    """Failures in contract order as 'field: reason' joined by '; '."""
-    return F.array_join(
-        F.transform(
-            failures,
-            lambda x: F.concat(F.coalesce(x["field"], F.lit("line")), F.lit(": "), x["reason"]),
+def failures_of(rejected: DataFrame) -> DataFrame:
+    """One row per failure of each rejected line: (field, reason).
+
+    A wrong field count is a single failure with a null field.
+    """
+    pieces = rejected.withColumn(
+        "_piece",
+        F.explode(
+            F.when(~F.col("count_ok"), F.array(F.lit(None).cast("string"))).otherwise(
+                F.split("error", ERROR_SEPARATOR)
+            )
         ),
-        "; ",
     )
+    reason = F.when(~F.col("count_ok"), F.lit(FIELD_COUNT)).otherwise(
+        F.substring_index("_piece", ": ", -1)
+    )
+    field = F.when(F.col("count_ok"), F.regexp_extract("_piece", r"^(.*): [a-z_]+$", 1))
+    return pieces.withColumn("field", field).withColumn("reason", reason).drop("_piece")
 
 
 def bound_fields(annotated: DataFrame) -> DataFrame:
@@ -186,26 +246,26 @@ def bound_fields(annotated: DataFrame) -> DataFrame:
 
 def typed_rows(annotated: DataFrame, contract: Contract) -> DataFrame:
     """Valid lines of ``contract`` files as typed rows, columns in contract order."""
-    valid = annotated.filter(
-        (F.col("contract") == contract.name) & F.col("usable") & is_valid(annotated)
-    )
     typed = [
-        parse_as(field_value(F.col("fields"), F.col("header"), f.name), f.type)
-        .cast(f.spark_type)
-        .alias(f.name)
-        for f in contract.fields
+        parse_as(F.col(slot_value(j)), f.type).cast(f.spark_type).alias(f.name)
+        for j, f in enumerate(contract.fields)
     ]
-    return valid.select("file_path", "generation", "line_no", *typed)
+    keep = (F.col("contract") == F.lit(contract.name)) & F.col("valid")
+    return keep_rows(annotated, keep, [F.col("file_path"), F.col("generation"), F.col("line_no"), *typed])
 
 
 def rejected_rows(annotated: DataFrame) -> DataFrame:
     """Every rejected line with its table (the file stem), text and error."""
-    return annotated.filter(F.col("usable") & ~is_valid(annotated)).select(
-        F.col("stem").alias("table"),
-        "file_path",
-        "generation",
-        "line_no",
-        F.col("line").alias("raw_line"),
-        error_text(F.col("failures")).alias("error"),
-        "failures",
+    return keep_rows(
+        annotated,
+        F.col("usable") & ~F.col("valid"),
+        [
+            F.col("stem").alias("table"),
+            F.col("file_path"),
+            F.col("generation"),
+            F.col("line_no"),
+            F.col("line").alias("raw_line"),
+            F.col("error"),
+            F.col("count_ok"),
+        ],
     )

@@ -61,7 +61,7 @@ def file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bind_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, manifest, contracts = _landing(spark, tables_dir)
     heads = headers_of(lines, manifest, contracts).filter(F.col("usable"))
-    return v.bound_fields(v.annotate(lines, heads))
+    return v.bound_fields(v.annotate(lines, heads, load_contracts(contracts)))
 
 
 def load_lines(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -70,8 +70,8 @@ def load_lines(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     heads = headers_of(lines, manifest, contracts).filter(
         F.col("usable") & (F.col("table") == table) & (F.col("contract") == table)
     )
-    contract = load_contracts(contracts)[table]
-    return v.typed_rows(v.annotate(lines, heads), contract)
+    loaded = load_contracts(contracts)
+    return v.typed_rows(v.annotate(lines, heads, loaded), loaded[table])
 
 
 def load_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def load_account_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def routed_rejects(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
     """Rejected lines of every mapped file version that has a contract and a usable header."""
     heads = headers_of(lines, manifest, field_contracts).filter(F.col("usable") & F.col("mapped"))
-    return v.rejected_rows(v.annotate(lines, heads))
+    return v.rejected_rows(v.annotate(lines, heads, load_contracts(field_contracts)))
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +108,7 @@ def validation_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the failures of a group are also its distinct lines.
     """
     rejects = routed_rejects(*_landing(spark, tables_dir))
-    failures = rejects.select("table", F.explode("failures").alias("f")).select(
-        "table", F.col("f.field").alias("field"), F.col("f.reason").alias("reason")
-    )
+    failures = v.failures_of(rejects).select("table", "field", "reason")
     return failures.groupBy("table", "field", "reason").agg(
         F.count(F.lit(1)).alias("failures"), F.count(F.lit(1)).alias("lines")
     )
@@ -120,9 +118,10 @@ def file_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid and rejected line counts per version of every file that has a contract."""
     lines, manifest, contracts = _landing(spark, tables_dir)
     heads = headers_of(lines, manifest, contracts)
-    per_version = v.annotate(lines, heads).groupBy("file_path", "generation").agg(
+    annotated = v.annotate(lines, heads, load_contracts(contracts))
+    per_version = annotated.groupBy("file_path", "generation").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.count_if(F.size("failures") == 0).alias("_valid"),
+        F.count_if(F.col("valid")).alias("_valid"),
     )
     joined = heads.select("file_path", "generation", "usable").join(
         per_version, ["file_path", "generation"], "left"
@@ -168,8 +167,8 @@ def newest_transaction_rows(lines: DataFrame, manifest: DataFrame, field_contrac
         F.col("usable") & (F.col("table") == "transactions") & (F.col("contract") == "transactions")
     )
     heads = heads.join(broadcast_if_bounded(newest_versions(lines)), ["file_path", "generation"])
-    contract = load_contracts(field_contracts)["transactions"]
-    return v.typed_rows(v.annotate(lines, heads), contract)
+    loaded = load_contracts(field_contracts)
+    return v.typed_rows(v.annotate(lines, heads, loaded), loaded["transactions"])
 
 
 def months_touched_by_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +243,7 @@ def ingest(
                 f"or repeated {list(plan[p]['repeated'])} names"
             )
 
-    annotated = v.annotate(listed, heads).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = v.annotate(listed, heads, contracts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stamp = F.lit(run_ts) if run_ts is not None else F.current_timestamp()
         rejects = v.rejected_rows(annotated).select(
@@ -275,7 +274,7 @@ def ingest(
             (r["file_path"]): r
             for r in annotated.groupBy("file_path").agg(
                 F.count(F.lit(1)).alias("data_lines"),
-                F.count_if(F.size("failures") == 0).alias("valid_rows"),
+                F.count_if(F.col("valid")).alias("valid_rows"),
             ).collect()
         }
     finally:

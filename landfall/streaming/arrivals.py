@@ -59,7 +59,7 @@ def ingest_arrivals(work_dir: str, lines: DataFrame, manifest: DataFrame, field_
         )
         routes = route_paths(versions.select("file_path").distinct(), manifest, field_contracts)
         heads = v.file_headers(listed, routes, specs).filter(F.col("mapped") & F.col("usable"))
-        annotated = v.annotate(listed, heads).persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = v.annotate(listed, heads, contracts).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             v.rejected_rows(annotated).select(
                 "table", "error", "file_path", F.col("raw_line").alias("raw_row"),
@@ -70,7 +70,7 @@ def ingest_arrivals(work_dir: str, lines: DataFrame, manifest: DataFrame, field_
                 rows = v.typed_rows(annotated.filter(F.col("table") == table), contracts[contract])
                 rows.write.mode("overwrite").parquet(f"{work_dir}/staging/{table}/batch={batch_id}")
             counts = annotated.groupBy("file_path", "generation").agg(
-                F.count(F.lit(1)).alias("_lines"), F.count_if(F.size("failures") == 0).alias("_valid")
+                F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("valid")).alias("_valid")
             )
             loaded = heads.select("file_path", "generation").join(counts, ["file_path", "generation"], "left")
             result = versions.join(

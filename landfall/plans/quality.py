@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import has_outer_whitespace
@@ -112,11 +112,18 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
     value first, which folds repeated values on the map side, and then per column.
     """
     text_columns = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    float_columns = {f.name for f in df.schema.fields if f.dataType.simpleString() in ("float", "double")}
+
+    def as_text(c: str) -> Column:
+        # -0.0 and 0.0 are one value, as in SQL's DISTINCT, but differ as text.
+        value = F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in float_columns else F.col(c)
+        return value.cast("string")
+
     pairs = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column"),
-                F.col(c).cast("string").alias("value"),
+                as_text(c).alias("value"),
                 (has_outer_whitespace(F.col(c)) if c in text_columns else F.lit(None).cast("boolean")).alias(
                     "padded"
                 ),

@@ -103,10 +103,22 @@ def file_headers(lines: DataFrame, routes: DataFrame, specs: DataFrame) -> DataF
     )
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Splitting and checking lines is CPU work. A large landing area is read as thousands of
+    splits and is left alone; a small one can arrive as a single Parquet row group, which
+    would leave every check to one task, so it is dealt round-robin across the cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines after line 1 of the given file versions, except copies of the header."""
     side = broadcast_if_bounded(files)
-    joined = lines.filter(F.col("line_no") > 1).join(side, ["file_path", "generation"])
+    body = spread_over_cores(lines.filter(F.col("line_no") > 1))
+    joined = body.join(side, ["file_path", "generation"])
     return joined.filter(F.col("line") != F.col("header_line"))
 
 
@@ -201,6 +213,18 @@ def annotate(lines: DataFrame, files: DataFrame, contracts: dict[str, Contract])
     return rows.withColumn("error", error).withColumn("valid", F.col("error") == F.lit(""))
 
 
+def outcome_columns(annotated: DataFrame) -> DataFrame:
+    """What loads, rejects and counts read from ``annotate``: binding arrays dropped.
+
+    Worth applying before persisting, since the file-side arrays repeat on every line.
+    """
+    slots = [c for c in annotated.columns if c.startswith("_value")]
+    return annotated.select(
+        "file_path", "generation", "line_no", "line", "stem", "table", "contract", "usable",
+        "field_count", "count_ok", "error", "valid", *slots,
+    )
+
+
 def keep_rows(annotated: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
     """``columns`` of the rows where ``condition`` holds, evaluated after the checks.
 

@@ -243,7 +243,9 @@ def ingest(
                 f"or repeated {list(plan[p]['repeated'])} names"
             )
 
-    annotated = v.annotate(listed, heads, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = v.outcome_columns(v.annotate(listed, heads, contracts)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         stamp = F.lit(run_ts) if run_ts is not None else F.current_timestamp()
         rejects = v.rejected_rows(annotated).select(

@@ -59,7 +59,9 @@ def ingest_arrivals(work_dir: str, lines: DataFrame, manifest: DataFrame, field_
         )
         routes = route_paths(versions.select("file_path").distinct(), manifest, field_contracts)
         heads = v.file_headers(listed, routes, specs).filter(F.col("mapped") & F.col("usable"))
-        annotated = v.annotate(listed, heads, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = v.outcome_columns(v.annotate(listed, heads, contracts)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             v.rejected_rows(annotated).select(
                 "table", "error", "file_path", F.col("raw_line").alias("raw_row"),

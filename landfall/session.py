@@ -44,3 +44,27 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def run_suffix() -> str:
     """A short unique token for naming the catalog objects of one run."""
     return uuid.uuid4().hex[:10]
+
+
+# Settings the jobs are planned around on a large cluster. Adaptive execution coalesces the
+# many small shuffle partitions of small stages and splits skewed ones (a customer or file
+# holding a large share of rows); stream state goes to RocksDB so it is not bounded by the
+# executor heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``CLUSTER_SETTINGS`` to a session builder; settings given later still win."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder

@@ -39,10 +39,12 @@ QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line, quotes honoured: enclosing quotes removed, "" read as ".
 
-    A blank line has one empty field. Nothing else is trimmed or changed.
+    A blank line has one empty field. Nothing else is trimmed or changed. A line without a
+    double quote is a plain split on commas; only lines holding a quote take the
+    quote-aware pattern.
     """
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.when(line.contains('"'), unquote(raw)).otherwise(raw)
+    quoted = unquote(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote(fields: Column) -> Column:

@@ -70,25 +70,34 @@ def load_contracts(field_contracts: DataFrame) -> dict[str, Contract]:
     }
 
 
+SPECS_SCHEMA = (
+    "contract string, contract_fields array<string>, "
+    "specs array<struct<position: bigint, name: string, type: string, required: boolean>>"
+)
+
+
 def contract_specs(field_contracts: DataFrame) -> DataFrame:
-    """One row per contract: its field names and field specs, in position order."""
-    ordered = field_contracts.groupBy("contract").agg(
-        F.array_sort(
-            F.collect_set(
-                F.struct(
-                    F.col("position").alias("position"),
-                    F.col("name").alias("name"),
-                    F.col("type").alias("type"),
-                    F.coalesce(F.col("mode") == F.lit("REQUIRED"), F.lit(False)).alias(
-                        "required"
-                    ),
-                )
-            )
-        ).alias("specs")
-    )
-    return ordered.select(
-        "contract", F.col("specs.name").alias("contract_fields"), "specs"
-    )
+    """One row per contract: its field names and field specs, in position order.
+
+    Built from the contracts as loaded on the driver (their size is checked there), so the
+    table is a local relation that joins may broadcast without another pass.
+    """
+    spark = field_contracts.sparkSession
+    rows = [
+        (
+            c.name,
+            c.names,
+            [(f.position, f.name, f.type, f.required) for f in c.fields],
+        )
+        for c in load_contracts(field_contracts).values()
+    ]
+    return spark.createDataFrame(rows, SPECS_SCHEMA)
+
+
+def contract_names(field_contracts: DataFrame) -> DataFrame:
+    """The contract names, one row each, as a local relation."""
+    names = sorted(load_contracts(field_contracts))
+    return field_contracts.sparkSession.createDataFrame([(n,) for n in names], "contract string")
 
 
 def layer_columns(field_contracts: DataFrame) -> DataFrame:

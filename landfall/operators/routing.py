@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import path_stem
+from landfall.operators.contracts import contract_names
 from landfall.operators.joins import broadcast_if_bounded
 
 # A path directly inside one drop folder under data/, e.g. data/drop-20240305/x.csv.
 DROP_FOLDER_PATTERN = r"^data/[^/]+/[^/]+$"
 
 
+# A manifest lists routes, not data; up to this many entries are read on the driver.
+MAX_DRIVER_MANIFEST = 100_000
+
+
 def first_entries(manifest: DataFrame) -> DataFrame:
     """One manifest entry per csv_path: the one with the lowest position wins."""
     return manifest.groupBy("csv_path").agg(
@@ -19,6 +24,32 @@ def first_entries(manifest: DataFrame) -> DataFrame:
     )
 
 
+def routing_entries(manifest: DataFrame) -> DataFrame:
+    """``first_entries`` ready to broadcast.
+
+    A manifest of at most ``MAX_DRIVER_MANIFEST`` entries is read once and becomes a local
+    relation of known size; a larger one is aggregated by Spark and broadcast only behind
+    the row-count check.
+    """
+    rows = (
+        manifest.select("csv_path", "dataset", "table", "position")
+        .limit(MAX_DRIVER_MANIFEST + 1)
+        .collect()
+    )
+    if len(rows) > MAX_DRIVER_MANIFEST:
+        return broadcast_if_bounded(first_entries(manifest))
+    best: dict = {}
+    for r in rows:
+        held = best.get(r["csv_path"])
+        if held is None or r["position"] < held["position"]:
+            best[r["csv_path"]] = r
+    local = manifest.sparkSession.createDataFrame(
+        [(path, (r["dataset"], r["table"])) for path, r in best.items()],
+        "csv_path string, _entry struct<dataset: string, table: string>",
+    )
+    return F.broadcast(local)
+
+
 def route_paths(paths: DataFrame, manifest: DataFrame, contracts: DataFrame) -> DataFrame:
     """Target table and contract of each distinct ``file_path``.
 
@@ -26,12 +57,10 @@ def route_paths(paths: DataFrame, manifest: DataFrame, contracts: DataFrame) ->
     inside one drop folder (data/FOLDER/NAME) routes as data/NAME. Matching is exact and
     case-sensitive. The contract is the file stem when a contract of that name exists.
     """
-    entries = broadcast_if_bounded(first_entries(manifest))
+    entries = routing_entries(manifest)
     exact = entries.select(F.col("csv_path").alias("file_path"), F.col("_entry").alias("_exact"))
     folded = entries.select(F.col("csv_path").alias("_key"), F.col("_entry").alias("_folded"))
-    names = broadcast_if_bounded(
-        contracts.select(F.col("contract").alias("_contract")).distinct()
-    )
+    names = F.broadcast(contract_names(contracts).select(F.col("contract").alias("_contract")))
     keyed = paths.join(exact, "file_path", "left").withColumn(
         "_key",
         F.when(

@@ -45,7 +45,14 @@ def _landing(spark: SparkSession, tables_dir: str):
 
 
 def headers_of(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
-    routes = route_landed_files(lines, manifest, field_contracts)
+    """Header checks of every routed file version that has a contract.
+
+    Only versions with a line 1 have a header, so routing starts from the header lines: a
+    scan that reads one row per file version (row-group statistics skip the rest) instead
+    of a distinct over the paths of every line.
+    """
+    paths = lines.filter(F.col("line_no") == 1).select("file_path").distinct()
+    routes = route_paths(paths, manifest, field_contracts)
     return v.file_headers(lines, routes, contract_specs(field_contracts))
 
 

@@ -73,7 +73,9 @@ def file_headers(lines: DataFrame, routes: DataFrame, specs: DataFrame) -> DataF
         "file_path", "generation", strip_bom(F.col("line")).alias("header_line")
     )
     routed = routes.filter(F.col("contract").isNotNull())
-    files = heads.join(broadcast_if_bounded(routed), "file_path").join(
+    # Both sides hold one row per file, so a plain join (or adaptive execution's runtime
+    # broadcast) costs little at any scale; the lines themselves never meet this join.
+    files = heads.join(routed, "file_path").join(
         F.broadcast(specs), "contract"
     )
     header = F.split(F.col("header_line"), ",", -1)

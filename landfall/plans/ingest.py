@@ -173,7 +173,7 @@ def newest_transaction_rows(lines: DataFrame, manifest: DataFrame, field_contrac
     heads = headers_of(lines, manifest, field_contracts).filter(
         F.col("usable") & (F.col("table") == "transactions") & (F.col("contract") == "transactions")
     )
-    heads = heads.join(broadcast_if_bounded(newest_versions(lines)), ["file_path", "generation"])
+    heads = heads.join(newest_versions(lines), ["file_path", "generation"])
     loaded = load_contracts(field_contracts)
     return v.typed_rows(v.annotate(lines, heads, loaded), loaded["transactions"])
 
@@ -305,7 +305,7 @@ def ingest(
 def loadable_paths(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> list[str]:
     """Paths whose newest version is mapped, has a contract and a usable header."""
     heads = headers_of(lines, manifest, field_contracts).join(
-        broadcast_if_bounded(newest_versions(lines)), ["file_path", "generation"]
+        newest_versions(lines), ["file_path", "generation"]
     )
     rows = heads.filter(F.col("mapped") & F.col("usable")).select("file_path").collect()
     return sorted(r["file_path"] for r in rows)

@@ -16,7 +16,7 @@ from landfall.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, c
 from landfall.plans import ingest as ingest_jobs
 from landfall.plans.quality import promote_customers, promote_transactions, run_date
 from landfall.plans.reports import MONTHLY_SPEND_COLUMNS, publish_top_customers_view, write_monthly_spend
-from landfall.session import fresh_dir, run_suffix
+from landfall.session import fresh_dir, run_suffix, shared_dir
 from landfall.sources.lake import Lake
 from landfall.sources.tables import read_table
 
@@ -72,6 +72,10 @@ def refresh_months(
     ``transactions`` are the rows already reported; the new rows are added to them. Other
     month partitions keep their files.
     """
+    # The new rows name the months and then join the rewrite; checkpointing them into the
+    # shared folder validates the landed lines once and cuts the lineage between the two.
+    shared_dir(new_rows.sparkSession)
+    new_rows = new_rows.checkpoint()
     months = changed_months(new_rows)
     if not months:
         return []

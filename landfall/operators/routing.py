@@ -72,6 +72,9 @@ def route_paths(paths: DataFrame, manifest: DataFrame, contracts: DataFrame) ->
         "_entry", F.coalesce("_exact", "_folded")
     ).withColumn("stem", path_stem("file_path"))
     with_contract = routed.join(names, routed["stem"] == names["_contract"], "left")
+    route_key = F.when(F.col("_exact").isNotNull(), F.col("file_path")).when(
+        F.col("_folded").isNotNull(), F.col("_key")
+    )
     return with_contract.select(
         "file_path",
         F.col("_entry.dataset").alias("dataset"),
@@ -79,12 +82,37 @@ def route_paths(paths: DataFrame, manifest: DataFrame, contracts: DataFrame) ->
         F.col("_entry").isNotNull().alias("mapped"),
         "stem",
         F.col("_contract").alias("contract"),
+        route_key.alias("route_key"),
     )
 
 
+ROUTE_COLUMNS = ("file_path", "dataset", "table", "mapped", "stem", "contract")
+
+
 def route_landed_files(lines: DataFrame, manifest: DataFrame, contracts: DataFrame) -> DataFrame:
     """Route every distinct path of the landed lines."""
-    return route_paths(lines.select("file_path").distinct(), manifest, contracts)
+    return route_paths(lines.select("file_path").distinct(), manifest, contracts).select(*ROUTE_COLUMNS)
+
+
+def missing_entries(lines: DataFrame, manifest: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Manifest entries (one per csv_path, lowest position) that no landed path routes to.
+
+    The landed paths are reduced to their distinct route keys before they meet the
+    manifest, so the anti-join compares two tables of at most one row per file.
+    """
+    keys = (
+        route_paths(lines.select("file_path").distinct(), manifest, contracts)
+        .filter(F.col("route_key").isNotNull())
+        .select(F.col("route_key").alias("csv_path"))
+        .distinct()
+    )
+    entries = first_entries(manifest).select(
+        "csv_path",
+        F.col("_entry.dataset").alias("dataset"),
+        F.col("_entry.table").alias("table"),
+    )
+    positions = manifest.groupBy("csv_path").agg(F.min("position").alias("position"))
+    return entries.join(keys, "csv_path", "left_anti").join(positions, "csv_path")
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:

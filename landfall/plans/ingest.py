@@ -22,7 +22,13 @@ from landfall.operators.contracts import (
     load_contracts,
 )
 from landfall.operators.joins import broadcast_if_bounded
-from landfall.operators.routing import latest_versions, newest_versions, route_landed_files, route_paths
+from landfall.operators.routing import (
+    latest_versions,
+    missing_entries,
+    newest_versions,
+    route_landed_files,
+    route_paths,
+)
 from landfall.session import fresh_dir, run_suffix
 from landfall.sources.lake import QUARANTINE_TABLE, Lake
 from landfall.sources.tables import read_table
@@ -61,6 +67,16 @@ def route_landed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_landed_files(lines, manifest, contracts)
 
 
+def missing_expected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest entries no landed file routes to: expected files that never arrived.
+
+    A landed path counts for the entry it routes to (its own path, or data/NAME for a file
+    in one drop folder), so an alert names each csv_path with its dataset, table and
+    position only when no version of any such file is among the landed lines.
+    """
+    return missing_entries(*_landing(spark, tables_dir))
+
+
 def file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headers_of(*_landing(spark, tables_dir)).select(*FILE_HEADER_COLUMNS)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.contracts import load_contracts
+from landfall.operators.records import check_records
 from landfall.session import fresh_dir, run_suffix
 from landfall.sources.lake import QUARANTINE_TABLE, Lake
 from landfall.sources.tables import read_table
@@ -46,6 +48,28 @@ def dedupe_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read("quarantine", QUARANTINE_TABLE).select(*REJECT_KEY, "ingestion_ts")
 
 
+def quarantine_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct quarantined record re-checked against the current contracts.
+
+    After a contract is fixed, ``passes`` splits the log into records that would load now
+    and records that still fail, with today's reasons in ``error`` beside the reason that
+    was logged last. Replayed copies are folded first (a map-side partial aggregate, so a
+    record replayed many times costs one row per task), so each record is checked once.
+    """
+    log = read_table(spark, tables_dir, "quarantine_log")
+    records = log.groupBy("table", "file_path", "raw_row").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("ingestion_ts").alias("first_ts"),
+        F.max("ingestion_ts").alias("last_ts"),
+        F.max_by("error", "ingestion_ts").alias("last_error"),
+    )
+    contracts = load_contracts(read_table(spark, tables_dir, "field_contracts"))
+    return check_records(records, contracts).select(
+        "table", "file_path", "raw_row", "copies", "first_ts", "last_ts", "last_error",
+        "passes", "error",
+    )
+
+
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily reject counts per table and file."""
     log = read_table(spark, tables_dir, "quarantine_log")

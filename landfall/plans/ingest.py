@@ -137,16 +137,20 @@ def validation_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def file_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid and rejected line counts per version of every file that has a contract."""
-    lines, manifest, contracts = _landing(spark, tables_dir)
-    heads = headers_of(lines, manifest, contracts)
-    annotated = v.annotate(lines, heads, load_contracts(contracts))
+def version_outcomes(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
+    """Per version of every file that has a contract: its route, header verdict and counts.
+
+    ``data_lines`` counts every data line; ``valid_rows`` and ``rejected_rows`` are null for
+    a version whose header is unusable, since its lines are never bound. Lines are counted
+    per version on the map side, so only one row per version and task reaches the join.
+    """
+    heads = headers_of(lines, manifest, field_contracts)
+    annotated = v.annotate(lines, heads, load_contracts(field_contracts))
     per_version = annotated.groupBy("file_path", "generation").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(F.col("valid")).alias("_valid"),
     )
-    joined = heads.select("file_path", "generation", "usable").join(
+    joined = heads.select("file_path", "generation", "usable", "mapped", "table").join(
         per_version, ["file_path", "generation"], "left"
     )
     data_lines = F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint")
@@ -155,11 +159,62 @@ def file_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(
         "file_path",
         "generation",
+        "mapped",
+        "table",
         "usable",
         data_lines.alias("data_lines"),
         valid.alias("valid_rows"),
         rejected.alias("rejected_rows"),
-        F.when(F.col("usable") & (data_lines > 0), rejected / data_lines).alias("reject_rate"),
+    )
+
+
+def file_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and rejected line counts per version of every file that has a contract."""
+    outcomes = version_outcomes(*_landing(spark, tables_dir))
+    rate = F.when(
+        F.col("usable") & (F.col("data_lines") > 0), F.col("rejected_rows") / F.col("data_lines")
+    )
+    return outcomes.select(
+        "file_path", "generation", "usable", "data_lines", "valid_rows", "rejected_rows",
+        rate.alias("reject_rate"),
+    )
+
+
+def arrival_days(events: DataFrame) -> DataFrame:
+    """(file_path, generation, day): the UTC day each object version was finalised.
+
+    Notifications are delivered at least once, so a version's day is that of its earliest
+    finalise notification; a version with none has no row.
+    """
+    return (
+        events.filter(F.col("event_type") == F.lit("OBJECT_FINALIZE"))
+        .groupBy(F.col("name").alias("file_path"), "generation")
+        .agg(F.to_date(F.min("object_ts")).alias("day"))
+    )
+
+
+def load_metrics_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day and target table: files, lines read, valid and rejected lines.
+
+    Every version of a file routed to a table with a contract counts, dated by its arrival
+    notification (a null day when none came). ``unusable_files`` had a header the contract
+    does not allow, so their lines were read but none was loaded or rejected;
+    ``reject_share`` is rejected over checked lines.
+    """
+    lines, manifest, contracts = _landing(spark, tables_dir)
+    outcomes = version_outcomes(lines, manifest, contracts).filter(F.col("mapped"))
+    days = arrival_days(read_table(spark, tables_dir, "arrival_events"))
+    dated = outcomes.join(days, ["file_path", "generation"], "left")
+    metrics = dated.groupBy("day", "table").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(~F.col("usable")).alias("unusable_files"),
+        F.sum("data_lines").alias("lines_read"),
+        F.coalesce(F.sum("valid_rows"), F.lit(0)).alias("valid_lines"),
+        F.coalesce(F.sum("rejected_rows"), F.lit(0)).alias("rejected_lines"),
+    )
+    checked = F.col("valid_lines") + F.col("rejected_lines")
+    return metrics.withColumn(
+        "reject_share", F.when(checked > 0, F.col("rejected_lines") / checked)
     )
 
 

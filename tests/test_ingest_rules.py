@@ -6,6 +6,7 @@ quoted fields, bad values), where a loop over every line is cheap.
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,38 @@ def test_file_reject_rates(spark, tables):
             assert row["reject_rate"] == pytest.approx(rejected / lines)
         else:
             assert row["reject_rate"] is None
+
+
+def test_load_metrics_daily(spark, tables):
+    folder, expected = tables
+    events = pd.read_parquet(f"{folder}/arrival_events.parquet")
+    finals = events[events["event_type"] == "OBJECT_FINALIZE"]
+    first = finals.groupby(["name", "generation"])["object_ts"].min()
+    days = {k: ts.tz_convert("UTC").date() for k, ts in first.items()}
+    want: dict = {}
+    for key, head in expected.headers.items():
+        route = expected.routes[key[0]]
+        if not route["mapped"]:
+            continue
+        group = (days.get(key), route["table"])
+        m = want.setdefault(group, [0, 0, 0, 0, 0])
+        m[0] += 1
+        m[2] += expected.data_lines[key]
+        if head["usable"]:
+            rejected = sum(1 for k in expected.rejected if k[:2] == key)
+            m[3] += expected.data_lines[key] - rejected
+            m[4] += rejected
+        else:
+            m[1] += 1
+    got = {
+        (r["day"], r["table"]): r
+        for r in ingest.load_metrics_daily(spark, folder).collect()
+    }
+    assert set(got) == set(want)
+    for group, (files, unusable, lines, valid, rejected) in want.items():
+        r = got[group]
+        assert (r["files"], r["unusable_files"], r["lines_read"], r["valid_lines"], r["rejected_lines"]) == (
+            files, unusable, lines, valid, rejected
+        ), group
+        share = rejected / (valid + rejected) if valid + rejected else None
+        assert r["reject_share"] == (pytest.approx(share) if share is not None else None)

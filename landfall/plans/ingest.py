@@ -138,7 +138,7 @@ def validation_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_outcomes(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
-    """Per version of every file that has a contract: its route, header verdict and counts.
+    """Per version of every file that has a contract: its route, header check and counts.
 
     ``data_lines`` counts every data line; ``valid_rows`` and ``rejected_rows`` are null for
     a version whose header is unusable, since its lines are never bound. Lines are counted

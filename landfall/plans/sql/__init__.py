@@ -11,6 +11,6 @@ from pathlib import Path
 FOLDER = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name -> SQL text, for every bundled statement."""
     return {p.stem: p.read_text() for p in sorted(FOLDER.glob("*.sql"))}

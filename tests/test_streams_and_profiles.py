@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans import quality, reports
-from landfall.session import fresh_dir
+from landfall.session import CLUSTER_SETTINGS, fresh_dir
 from landfall.streaming.monthly_spend import run_monthly_spend_stream
 from landfall.streaming.reject_counts import run_reject_count_stream
 
@@ -68,6 +68,17 @@ def test_monthly_spend_stream_restarts_without_double_counting(spark, folder):
         assert got[k]["avg_transaction_amount"] == pytest.approx(row["avg_transaction_amount"], rel=1e-9, abs=1e-6)
 
 
+def test_monthly_spend_stream_restarts_on_rocksdb_state(spark, data_root):
+    """The state store the cluster settings name keeps the same answer across a restart."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        test_monthly_spend_stream_restarts_without_double_counting(spark, f"{data_root}/sf0.001")
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_reject_count_stream_restarts_without_double_counting(spark, folder):
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     log = pd.read_parquet(f"{folder}/quarantine_log.parquet")

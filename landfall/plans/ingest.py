@@ -29,6 +29,7 @@ from landfall.operators.routing import (
     route_landed_files,
     route_paths,
 )
+from landfall.plans.logs import LANDING_BUCKET
 from landfall.session import fresh_dir, run_suffix
 from landfall.sources.lake import QUARANTINE_TABLE, Lake
 from landfall.sources.tables import read_table
@@ -180,20 +181,20 @@ def file_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def arrival_days(events: DataFrame) -> DataFrame:
+def arrival_days(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """(file_path, generation, day): the UTC day each object version was finalised.
 
     Notifications are delivered at least once, so a version's day is that of its earliest
-    finalise notification; a version with none has no row.
+    finalise notification in the landing bucket; a version with none has no row.
     """
     return (
-        events.filter(F.col("event_type") == F.lit("OBJECT_FINALIZE"))
+        events.filter((F.col("event_type") == F.lit("OBJECT_FINALIZE")) & (F.col("bucket") == F.lit(bucket)))
         .groupBy(F.col("name").alias("file_path"), "generation")
         .agg(F.to_date(F.min("object_ts")).alias("day"))
     )
 
 
-def load_metrics_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_metrics_daily(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Per arrival day and target table: files, lines read, valid and rejected lines.
 
     Every version of a file routed to a table with a contract counts, dated by its arrival
@@ -203,7 +204,7 @@ def load_metrics_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines, manifest, contracts = _landing(spark, tables_dir)
     outcomes = version_outcomes(lines, manifest, contracts).filter(F.col("mapped"))
-    days = arrival_days(read_table(spark, tables_dir, "arrival_events"))
+    days = arrival_days(read_table(spark, tables_dir, "arrival_events"), bucket)
     dated = outcomes.join(days, ["file_path", "generation"], "left")
     metrics = dated.groupBy("day", "table").agg(
         F.count(F.lit(1)).alias("files"),

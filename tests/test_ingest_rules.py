@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans import ingest
+from landfall.plans.logs import LANDING_BUCKET
 from tests.landing_model import model
 
 LOADS = {
@@ -147,7 +148,7 @@ def test_file_reject_rates(spark, tables):
 def test_load_metrics_daily(spark, tables):
     folder, expected = tables
     events = pd.read_parquet(f"{folder}/arrival_events.parquet")
-    finals = events[events["event_type"] == "OBJECT_FINALIZE"]
+    finals = events[(events["event_type"] == "OBJECT_FINALIZE") & (events["bucket"] == LANDING_BUCKET)]
     first = finals.groupby(["name", "generation"])["object_ts"].min()
     days = {k: ts.tz_convert("UTC").date() for k, ts in first.items()}
     want: dict = {}

@@ -287,3 +287,66 @@ def approx_monthly_active_customers(
         F.count(F.lit(1)).alias("transactions"),
         F.approx_count_distinct("customer_id", relative_sd).alias("active_customers"),
     )
+
+
+def monthly_retention(transactions: DataFrame) -> DataFrame:
+    """Per active month: active, new, retained, returning and churned customers.
+
+    A customer active in a month is new when it was never active before, retained when it
+    was active in the calendar month just before, and returning otherwise. A customer
+    active in the month before but not in this one has churned. Only months with at least
+    one active customer are reported, so active = new + retained + returning.
+
+    The window sees one row per (customer, month) after a map-side partial aggregate, so a
+    customer holding a large share of all transactions brings at most one row per month to
+    its window partition.
+    """
+    active = transactions.select(
+        "customer_id", month_start("transaction_dttm").alias("month_date")
+    ).distinct()
+    by_customer = Window.partitionBy("customer_id").orderBy("month_date")
+    marked = active.select(
+        "month_date",
+        F.lag("month_date").over(by_customer).alias("_prev"),
+        F.lead("month_date").over(by_customer).alias("_next"),
+    )
+    one_month_before = F.add_months(F.col("month_date"), -1)
+    one_month_after = F.add_months(F.col("month_date"), 1)
+    gone_next_month = F.col("month_date").isNotNull() & (
+        F.col("_next").isNull() | (F.col("_next") != one_month_after)
+    )
+
+    def flag(condition: Column) -> Column:
+        return F.when(condition, 1).otherwise(0)
+
+    # Each (customer, month) counts toward its own month and, when the customer is absent
+    # the month after, once more as a churn in that next month.
+    counts = F.array(
+        F.struct(
+            F.col("month_date").alias("month_date"),
+            F.lit(1).alias("active"),
+            flag(F.col("_prev").isNull()).alias("new"),
+            flag(F.col("_prev") == one_month_before).alias("retained"),
+            flag(F.col("_prev") < one_month_before).alias("returning"),
+            F.lit(0).alias("churned"),
+        ),
+        F.struct(
+            one_month_after.alias("month_date"),
+            F.lit(0).alias("active"),
+            F.lit(0).alias("new"),
+            F.lit(0).alias("retained"),
+            F.lit(0).alias("returning"),
+            flag(gone_next_month).alias("churned"),
+        ),
+    )
+    per_month = (
+        marked.select(F.inline(counts))
+        .groupBy("month_date")
+        .agg(
+            *[
+                F.sum(c).cast("bigint").alias(f"{c}_customers")
+                for c in ("active", "new", "retained", "returning", "churned")
+            ]
+        )
+    )
+    return per_month.filter(F.col("active_customers") > 0)

@@ -118,6 +118,10 @@ def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.monthly_totals(_tx(spark, tables_dir))
 
 
+def monthly_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spend.monthly_retention(_tx(spark, tables_dir))
+
+
 def transaction_type_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.transaction_type_codes(_tx(spark, tables_dir))
 

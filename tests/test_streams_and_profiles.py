@@ -96,6 +96,17 @@ def test_reject_count_stream_restarts_without_double_counting(spark, folder):
     assert sum(got.values()) == len(log)
 
 
+def test_reject_count_stream_restarts_on_rocksdb_state(spark, data_root):
+    """The reject counts also survive a restart on the state store the cluster settings name."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        test_reject_count_stream_restarts_without_double_counting(spark, f"{data_root}/odd")
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_approx_ltv_percentiles_within_rank_error(spark, data_root):
     folder = f"{data_root}/sf0.01"
     tx = pd.read_parquet(f"{folder}/staged_transactions.parquet")

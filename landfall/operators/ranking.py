@@ -2,9 +2,14 @@
 
 ``Window.orderBy(...)`` with no partition clause, or a window partitioned by a coarse key
 such as a month, sorts a whole group in one task. Here the rows are range-partitioned on
-(group, order) instead, sorted within each partition, and numbered locally; a small table of
-per-partition counts then gives each partition's offset within each group. The result is the
-same 1-based row number a window would give, computed by all tasks at once.
+(group, order) instead, sorted and numbered within each partition, and written once with
+their numbers; a small table of per-partition counts then gives each partition's offset
+within each group. The result is the same 1-based row number a window would give, computed
+by all tasks at once.
+
+The numbered rows are written before they are counted, because Spark samples range
+boundaries anew each time it plans the shuffle: counts taken from a second run could belong
+to other boundaries, and ranks would repeat.
 
 The order must be total (end it with a unique column) so ranks are well defined.
 """
@@ -16,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import broadcast_if_bounded
+from landfall.session import fresh_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -43,6 +48,10 @@ def with_rank(
     numbered = ranged.sortWithinPartitions(*key_order).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
+    spark = df.sparkSession
+    path = fresh_dir(spark, "ranked")
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", _ROW_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
@@ -58,9 +67,9 @@ def with_rank(
         pieces = pieces.withColumn(size_col, F.sum("_cnt").over(by_group))
     pieces = pieces.drop("_cnt")
 
-    # Without groups the table has one row per partition, a proven bound; with groups it has
-    # at most partitions + groups rows, so it is counted before it is broadcast.
-    pieces = broadcast_if_bounded(pieces) if groups else F.broadcast(pieces)
+    # Without groups the table has one row per partition, a proven bound.
+    if not groups:
+        pieces = F.broadcast(pieces)
     joined = numbered.join(
         pieces,
         on=[numbered["_pid"] == pieces["_pid"]]

@@ -91,7 +91,7 @@ def with_replies(blocks: DataFrame, replies: DataFrame, work: Callable, schema:
     replies to a block that has no documents are left out.
     """
 
-    def both(key, left: pa.Table, right: pa.Table) -> pa.Table:
+    def both(key, left, right):
         if left.num_rows == 0:
             return out_schema.empty_table()
         return work(key[0].as_py(), left["packed"], right)

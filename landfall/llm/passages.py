@@ -141,11 +141,11 @@ def _compare(sent: pa.Table, earlier_only: bool) -> pa.Table:
     )
 
 
-def _elsewhere(sent: pa.Table) -> pa.Table:
+def _elsewhere(sent):
     return _compare(sent, earlier_only=False)
 
 
-def _earlier(sent: pa.Table) -> pa.Table:
+def _earlier(sent):
     return _compare(sent, earlier_only=True)
 
 

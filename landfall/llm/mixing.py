@@ -53,7 +53,7 @@ def _balanced(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """
     counts = written(sizes.filter("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
     mean = counts.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
-    same = lambda left, right: left["source"].eqNullSafe(right["source"])
+    same = lambda left, right: left["source"].eqNullSafe(right["source"])
     share = F.try_divide("target", "source_size")
     state = targets.join(mean, same(targets, mean), "left").select(
         targets["*"], "mean", F.log(share).alias("a"), F.lit(0.0).alias("b")

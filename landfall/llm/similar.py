@@ -32,11 +32,11 @@ from landfall.llm.common import (
     written,
 )
 from landfall.llm.components import connected_components
-from landfall.llm.hashing import mixed, shingles, words_of
+from landfall.llm.hashing import mixed, shingles, window_hashes, words_of
 
 COUNTERS = 1 << 20  # frequency table: shingles share a counter, so its size is fixed
 PER_TASK = 2_000_000  # prefix shingles compared in one task
-PIECE = 1024  # documents of a group compared in one task
+PIECE = 500_000  # shingles compared in full in one task, about 3 MB of text
 ORDERS = 2
 
 
@@ -52,7 +52,9 @@ def _frequency_classes(documents: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            _, value = shingles(words_of(batch["text"].cast(pa.large_binary()), lower=True), words)
+            found = words_of(batch["text"].cast(pa.large_binary()), lower=True)
+            value = window_hashes(found.hash, words)
+            value = value[found.text[: len(value)] == found.text[words - 1 :][: len(value)]]
             total += np.bincount((value % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         if total.any():
             slices = [pack({"n": x}) for x in np.split(total, 16)]
@@ -77,11 +79,16 @@ def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - (percent * sizes + 99) // 100 + 1
 
 
-def _prefixes(texts: np.ndarray, keys: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Positions of each text's prefix; ``texts`` is sorted, ``keys`` orders within a text."""
-    order = np.lexsort((keys, texts))
-    place = np.arange(len(texts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return order[place < np.repeat(_prefix_lengths(sizes, percent), sizes)]
+def _prefixes(keys: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Positions of the shingles in each set's prefix, by the order that ``keys`` state.
+
+    Sets of ``sizes`` follow one another in ``keys``.
+    """
+    ends, out = np.cumsum(sizes), [np.zeros(0, np.int64)]
+    for end, size, first in zip(ends.tolist(), sizes.tolist(), _prefix_lengths(sizes, percent).tolist()):
+        if size:
+            out.append(np.argpartition(keys[end - size : end], first - 1)[:first] + (end - size))
+    return np.concatenate(out)
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,27 +104,34 @@ def links(ids: np.ndarray, texts: pa.Array, words: int, percent: int) -> list[tu
     _, token, count = np.unique(value, return_inverse=True, return_counts=True)
     weight = np.minimum(count.astype(np.int64), 63)[token]
 
-    def lists(at: np.ndarray) -> tuple[list, list]:
-        """Each text's tokens, and each token's texts, of those at some positions."""
-        by_text, by_token = at[np.argsort(text[at], kind="stable")], at[np.argsort(token[at], kind="stable")]
-        own = np.split(token[by_text], np.cumsum(np.bincount(text[at], minlength=len(ids)))[:-1])
-        return own, np.split(text[by_token], np.cumsum(np.bincount(token[at], minlength=len(count)))[:-1])
-
-    filters = [lists(_prefixes(text, _order(value, weight, k), sizes, percent)) for k in range(ORDERS)]
-    own, holders = lists(np.flatnonzero(count[token] > 1))
+    class Lists:
+        """Who holds which of the shingles at some positions that several texts have."""
+
+        def __init__(self, at: np.ndarray):
+            at = at[count[token[at]] > 1]
+            by_text, by_token = at[np.argsort(text[at], kind="stable")], at[np.argsort(token[at], kind="stable")]
+            self.own, self.holders = token[by_text], text[by_token]
+            self.own_ends = np.searchsorted(text[by_text], np.arange(len(ids)), "right")
+            self.own_starts = np.append(0, self.own_ends[:-1])
+            self.starts, self.ends = (np.searchsorted(token[by_token], self.own, s) for s in ("left", "right"))
+
+        def sharing(self, i: int) -> np.ndarray:
+            """For every text, how many shingles it shares with text i."""
+            mine = slice(self.own_starts[i], self.own_ends[i])
+            found = [self.holders[a:b] for a, b in zip(self.starts[mine], self.ends[mine])]
+            return np.bincount(np.concatenate(found), minlength=len(ids)) if found else np.zeros(len(ids), int)
+
+    filters = [Lists(_prefixes(_order(value, weight, k), sizes, percent)) for k in range(ORDERS)]
+    every = Lists(np.arange(len(text)))
     root, found = np.arange(len(ids)), []
     for i in range(len(ids)):
         may = root != root[i]
         may[i:] = False
-        for prefix, who in filters:
-            shared = np.zeros(len(ids), bool)
-            for t in prefix[i]:
-                shared[who[t]] = True
-            may &= shared
-            if not may.any():
-                break
-        else:
-            both = np.bincount(np.concatenate([holders[t] for t in own[i]]), minlength=len(ids))
+        for prefixes in filters:
+            if may.any():
+                may &= prefixes.sharing(i) > 0
+        if may.any():
+            both = every.sharing(i)
             either = sizes + sizes[i] - both
             for j in np.flatnonzero(may & (100 * both >= percent * either)):
                 if root[i] != root[j]:
@@ -152,7 +166,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
             sets = mixed(sums[starts + sizes] - sums[starts]).view(np.int64)
             out = [(-1, pack({"doc_id": batch["doc_id"], "n_shingles": sizes, "set": sets}), None)]
             weight = classes[(value % np.uint64(COUNTERS)).astype(np.int64)]
-            at = _prefixes(text, _order(value, weight, 0), sizes, percent)
+            at = _prefixes(_order(value, weight, 0), sizes, percent)
             part = value[at] % np.uint64(parts)
             at, part = at[np.argsort(part, kind="stable")], np.sort(part)
             for start, end in zip(*_runs(part)):
@@ -194,10 +208,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     )
     pairs = found.filter("part >= 0").groupBy("part").applyInArrow(candidates, "a long, b long")
     groups = connected_components(pairs)
-    first = sets.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first"))
+    first = sets.filter("n_shingles > 0").groupBy("set").agg(
+        F.min("doc_id").alias("first"), F.max("n_shingles").alias("size")
+    )
     members = written(
         first.join(groups.withColumnRenamed("node", "set"), "set").select(
-            F.col("first").alias("doc_id"), F.col("component").alias("group")
+            F.col("first").alias("doc_id"), F.col("component").alias("group"), "size"
         ),
         "members",
     )
@@ -219,13 +235,12 @@ def _linked_members(documents: DataFrame, members: DataFrame, words: int, percen
     is missed, while pairs known to be connected are never compared.
     """
     blocks = document_blocks(documents)
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("size") / PIECE).cast("int").alias("pieces"))
     cut = (
         members.join(sizes, "group")
-        .withColumn("pieces", F.ceil(F.col("size") / PIECE).cast("int"))
         .withColumn("spread", F.xxhash64("doc_id"))
     )
-    tasks = 1 + members.count() // PIECE
+    tasks = 1 + (members.agg(F.sum("size")).first()[0] or 0) // PIECE
 
     def task(piece):
         return F.pmod(F.xxhash64("group", piece), F.lit(tasks)).alias("task")

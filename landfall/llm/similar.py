@@ -3,7 +3,8 @@
 Prefix filter: sort every set by one global order of shingles. Two sets that are similar enough
 must share a shingle among the first few of each, whatever the order. So candidates must share
 such a prefix shingle under each of several orders, and only those are compared in full. The
-orders put frequent shingles last, so a passage that many documents share makes no candidates.
+orders put frequent shingles last, by exact counts, so that neither passages that many documents
+share nor chance repeats make candidates.
 
 The filter under the first order runs over the whole corpus and leaves groups of documents that
 may be linked. Groups go to tasks in bounded pieces, where the filters under all orders are
@@ -32,10 +33,9 @@ from landfall.llm.common import (
     written,
 )
 from landfall.llm.components import connected_components
-from landfall.llm.hashing import mixed, shingles, window_hashes, words_of
+from landfall.llm.hashing import mixed, shingles, words_of
 
-COUNTERS = 1 << 20  # frequency table: shingles share a counter, so its size is fixed
-PER_TASK = 2_000_000  # prefix shingles compared in one task
+PER_TASK = 2_000_000  # shingles counted or compared in one task
 PIECE = 500_000  # shingles compared in full in one task, about 3 MB of text
 ORDERS = 2
 
@@ -46,32 +46,23 @@ def _order(values: np.ndarray, weight: np.ndarray, order: int) -> np.ndarray:
     return (weight.astype(np.uint64) << np.uint64(58)) | (salted >> np.uint64(6))
 
 
-def _frequency_classes(documents: DataFrame, words: int) -> np.ndarray:
-    """For every counter, the size class (0 to 63) of the shingles that fall to it."""
+def _slots(values: np.ndarray, parts: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct shingles of a block and, for each part, where its own ones are among them."""
+    known = np.unique(values)
+    part = (known % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    return known, np.split(order, np.cumsum(np.bincount(part, minlength=parts))[:-1])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            found = words_of(batch["text"].cast(pa.large_binary()), lower=True)
-            value = window_hashes(found.hash, words)
-            value = value[found.text[: len(value)] == found.text[words - 1 :][: len(value)]]
-            total += np.bincount((value % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        if total.any():
-            slices = [pack({"n": x}) for x in np.split(total, 16)]
-            yield pa.record_batch({"slice": np.arange(16), "packed": pa.array(slices, pa.binary())})
-
-    def add(key, table):
-        total = sum(unpack(x.as_buffer())["n"].to_numpy() for x in table["packed"])
-        return pa.table({"slice": [key[0].as_py()], "packed": pa.array([pack({"n": total})], pa.binary())})
-
-    kind = "slice long, packed binary"
-    rows = documents.mapInArrow(count, kind).groupBy("slice").applyInArrow(add, kind).collect()
-    total = np.zeros((16, COUNTERS // 16), np.int64)
-    for row in rows:
-        total[row["slice"]] = unpack(row["packed"])["n"].to_numpy()
-    # Twice the usual count is one class up; shingles of usual frequency are all alike.
-    usual = max(1.0, float(np.median(total)))
-    return np.clip(np.log2(np.maximum(total.ravel(), 1) / usual), 0, 63).astype(np.uint8)
+
+def _classes(sent: pa.Table) -> pa.Table:
+    """For each shingle that blocks sent, the size class (its logarithm) of its total count."""
+    tables = [unpack(x.as_buffer()) for x in sent["packed"]]
+    slots, counts = (np.concatenate([t[c].to_numpy() for t in tables]) for c in ("slot", "count"))
+    _, place = np.unique(slots, return_inverse=True)
+    classes = np.log2(np.bincount(place, counts))[place].astype(np.uint8)
+    ends = np.cumsum([t.num_rows for t in tables])[:-1]
+    packed = pa.array([pack({"class": x}) for x in np.split(classes, ends)], pa.binary())
+    return pa.table({"block": sent["block"], "part": sent["part"], "packed": packed})
 
 
 def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -149,36 +140,53 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     their union or more. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     id in the group. A null, empty or blank text has no shingles and is linked with nothing.
     """
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    )
-    classes = _frequency_classes(texts, words)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // 6 * (100 - percent) // 100 // PER_TASK
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = document_blocks(documents)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // 6 // PER_TASK
+
+    def count(table):
+        return _classes(table)
+
+    def send(key, table):
+        _, value = shingles(words_of(block_texts(table["packed"])[1], lower=True), words)
+        known, places = _slots(value, parts)
+        counts = np.bincount(np.searchsorted(known, value), minlength=len(known)).astype(np.int32)
+        # The part is in the low bits and the slot in the high ones, so 32 bits are enough.
+        slots = (known >> np.uint64(32)).astype(np.uint32)
+        rows = [(i, pack({"slot": slots[at], "count": counts[at]})) for i, at in enumerate(places) if len(at)]
+        return pa.table(
+            {
+                "block": pa.array([key[0].as_py()] * len(rows), pa.int64()),
+                "part": pa.array([r[0] for r in rows], pa.int64()),
+                "packed": pa.array([r[1] for r in rows], pa.binary()),
+            }
+        )
+
+    def prefixes(_, packed, replies):
         """Part -1 gets each document's size and set hash, the others prefix shingles."""
-        for batch in batches:
-            text, value = shingles(words_of(batch["text"].cast(pa.large_binary()), lower=True), words)
-            sizes = np.bincount(text, minlength=batch.num_rows)
-            starts = np.cumsum(sizes) - sizes
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)))
-            sets = mixed(sums[starts + sizes] - sums[starts]).view(np.int64)
-            out = [(-1, pack({"doc_id": batch["doc_id"], "n_shingles": sizes, "set": sets}), None)]
-            weight = classes[(value % np.uint64(COUNTERS)).astype(np.int64)]
-            at = _prefixes(_order(value, weight, 0), sizes, percent)
-            part = value[at] % np.uint64(parts)
-            at, part = at[np.argsort(part, kind="stable")], np.sort(part)
-            for start, end in zip(*_runs(part)):
-                used, place = np.unique(text[at[start:end]], return_inverse=True)
-                about = pack({"set": sets[used], "size": sizes[used]})
-                tokens = pack({"token": value[at[start:end]], "place": place.astype(np.uint32)})
-                out.append((int(part[start]), about, tokens))
-            for row in out:
-                yield pa.record_batch(
-                    [pa.array([row[0]]), pa.array([row[1]], pa.binary()), pa.array([row[2]], pa.binary())],
-                    ["part", "about", "tokens"],
-                )
+        ids, texts = block_texts(packed)
+        text, value = shingles(words_of(texts, lower=True), words)
+        sizes = np.bincount(text, minlength=len(ids))
+        ends = np.cumsum(sizes)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)))
+        sets = mixed(sums[ends] - sums[ends - sizes]).view(np.int64)
+        out = [(-1, pack({"doc_id": ids, "n_shingles": sizes, "set": sets}), None)]
+        known, places = _slots(value, parts)
+        classes = np.zeros(len(known), np.uint8)
+        for part, reply in zip(replies["part"].to_pylist(), replies["packed"]):
+            classes[places[part]] = unpack(reply.as_buffer())["class"].to_numpy()
+        weight = classes[np.searchsorted(known, value)]
+        at = _prefixes(_order(value, weight, 0), sizes, percent)
+        at = at[weight[at] > 0]  # nobody else has the others
+        part = value[at] % np.uint64(parts)
+        at, part = at[np.argsort(part, kind="stable")], np.sort(part)
+        for start, end in zip(*_runs(part)):
+            used, place = np.unique(text[at[start:end]], return_inverse=True)
+            about = pack({"set": sets[used], "size": sizes[used]})
+            tokens = pack({"token": value[at[start:end]], "place": place.astype(np.uint32)})
+            out.append((int(part[start]), about, tokens))
+        part, about, tokens = zip(*out)
+        return pa.table({"part": part, "about": pa.array(about, pa.binary()), "tokens": pa.array(tokens, pa.binary())})
 
     def candidates(table):
         """Chain the sets that share a prefix shingle and don't differ too much in size."""
@@ -202,7 +210,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
             for row in batch["about"]:
                 yield from unpack(row.as_buffer()).to_batches()
 
-    found = written(texts.mapInArrow(prefixes, "part long, about binary, tokens binary"), "prefixes")
+    sent = blocks.groupBy("block").applyInArrow(send, "block long, part long, packed binary")
+    classes = sent.groupBy("part").applyInArrow(count, "block long, part long, packed binary")
+    found = with_replies(blocks, classes, prefixes, "part long, about binary, tokens binary")
+    found = written(found, "prefixes")
     sets = found.filter("part = -1").select("about").mapInArrow(
         unpacked, "doc_id long, n_shingles long, set long"
     )

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from landfall.llm.common import block_texts, document_blocks, pack, read_corpus, unpack, with_replies
 
-BYTES_PER_PART = 64 << 20  # text whose distinct words one task encodes
+BYTES_PER_PART = 24 << 20  # text whose distinct words one task encodes
+AT_ONCE = 10_000  # words; the library keeps far more about each one than its ids
 
 
 @lru_cache(maxsize=2)
@@ -84,9 +85,12 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     def encode_part(table):
         sent = [unpack(x.as_buffer())["word"].combine_chunks() for x in table["words"]]
         seen = pa.chunked_array(sent).dictionary_encode().unify_dictionaries()
-        words = [w.decode("utf-8", "replace") for w in seen.chunk(0).dictionary.to_pylist()]
-        found = _tokenizer(definition).encode_batch(words, add_special_tokens=False)
-        ids = pa.array([np.array(x.ids, "<u4").tobytes() for x in found], pa.binary())
+        words, ids = seen.chunk(0).dictionary, []
+        for at in range(0, len(words), AT_ONCE):
+            some = [w.decode("utf-8", "replace") for w in words.slice(at, AT_ONCE).to_pylist()]
+            found = _tokenizer(definition).encode_batch(some, add_special_tokens=False)
+            ids += [np.array(x.ids, "<u4").tobytes() for x in found]
+        ids = pa.array(ids, pa.binary())
         packed = [pack({"ids": ids.take(chunk.indices)}) for chunk in seen.chunks]
         return pa.table(
             {"block": table["block"], "part": table["part"], "ids": pa.array(packed, pa.binary())}

@@ -18,7 +18,7 @@ from landfall.llm.common import WORD, read_corpus, written
 from landfall.operators.ranking import with_rank
 
 MOST_COPIES = 3
-GROUP_ROWS = 20_000  # documents whose copies are rounded together
+GROUP_ROWS = 2_000  # documents whose copies are rounded together
 TOLERANCE = 1e-6
 
 

@@ -22,19 +22,19 @@ from pyspark.sql.types import (
 
 # A finite ASCII decimal: optional sign, digits with an optional point and fraction (or a
 # point and fraction alone), optional exponent; spaces allowed around it.
-FLOAT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+FLOAT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # An optional sign and ASCII digits, spaces allowed around them.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # Exactly yyyy-MM-dd in ASCII digits.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # yyyy-MM-dd, 'T' or one space, HH:mm:ss, up to six fraction digits, then nothing (UTC),
 # 'Z' or a +HH:MM / -HH:MM offset.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 # Contract type names and the Spark type each becomes. Any other name is kept as text.

@@ -18,15 +18,17 @@ from landfall.operators.joins import broadcast_if_bounded
 from landfall.operators.ranking import ntile_of_rank, top_fraction_count, with_rank
 
 # Ranked money sums are accumulated as exact decimals, so the order in which partial sums
-# meet cannot change a value, and a rank computed twice is the same rank.
-EXACT_MONEY = "decimal(38,10)"
+# meet cannot change a value, and a rank computed twice is the same rank. What a decimal
+# can't hold (from 1e18 on, or past the tenth decimal place) is summed beside them as doubles.
+EXACT_MONEY = "decimal(28,10)"
 
 BUCKETS = 20  # "top 5%" is the first of twenty equal-count buckets
 
 
 def exact_sum(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(EXACT_MONEY)).cast("double")
+    held = F.coalesce(c.try_cast(EXACT_MONEY), F.lit(0).cast(EXACT_MONEY))
+    return F.sum(F.when(c.isNotNull(), held)).cast("double") + F.sum(c - held.cast("double"))
 
 
 def customer_names(customers: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ FIELD_COUNT = "field_count"
 ERROR_SEPARATOR = "; "
 
 # A whole field that is properly quoted.
-QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 
 
 def split_fields(line: Column) -> Column:
@@ -53,7 +53,7 @@ def unquote(fields: Column) -> Column:
         fields,
         lambda f: F.when(
             f.rlike(QUOTED_PATTERN),
-            F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"'),
+            F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"\z', 1), '""', '"'),
         ).otherwise(f),
     )
 
@@ -224,7 +224,7 @@ def outcome_columns(annotated: DataFrame) -> DataFrame:
     """
     slots = [c for c in annotated.columns if c.startswith("_value")]
     return annotated.select(
-        "file_path", "generation", "line_no", "line", "stem", "table", "contract", "usable",
+        "file_path", "generation", "line_no", "line", "stem", "dataset", "table", "contract", "usable",
         "field_count", "count_ok", "error", "valid", *slots,
     )
 

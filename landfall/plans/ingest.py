@@ -334,12 +334,13 @@ def ingest(
         lake.create_layers()
         lake.append("quarantine", QUARANTINE_TABLE, rejects)
 
-        targets: dict[str, set[str]] = {}
+        targets: dict[tuple[str, str], set[str]] = {}
         for r in plan.values():
-            targets.setdefault(r["table"], set()).add(r["contract"])
-        for table, names in sorted(targets.items()):
+            targets.setdefault((r["dataset"], r["table"]), set()).add(r["contract"])
+        for (dataset, table), names in sorted(targets.items()):
+            routed = annotated.filter((F.col("dataset") == dataset) & (F.col("table") == table))
             parts = [
-                v.typed_rows(annotated.filter(F.col("table") == table), contracts[c]).drop(
+                v.typed_rows(routed, contracts[c]).drop(
                     "file_path", "generation", "line_no"
                 )
                 for c in sorted(names)
@@ -349,7 +350,8 @@ def ingest(
                 valid = valid.unionByName(part, allowMissingColumns=True)
             if not allow_empty and valid.limit(1).count() == 0:
                 continue
-            lake.replace("staging", table, valid)
+            lake.create_layer(dataset)
+            lake.replace(dataset, table, valid)
 
         counts = {
             (r["file_path"]): r

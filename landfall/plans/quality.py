@@ -137,8 +137,9 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"), F.first("padded").alias("_padded"))
     )
     text = F.array(*[F.lit(c) for c in sorted(text_columns)]) if text_columns else F.array().cast("array<string>")
-    return per_value.groupBy("column").agg(
-        F.sum("_n").cast("bigint").alias("rows"),
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    return names.join(per_value, "column", "left").groupBy("column").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.count("value").alias("distinct_values"),
         F.coalesce(F.sum(F.when(F.col("_padded"), F.col("_n"))), F.lit(0)).cast("bigint").alias("_padded"),

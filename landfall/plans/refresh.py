@@ -53,12 +53,11 @@ def in_months(ts: str, months: list[dt.date]):
     """Rows whose timestamp falls in one of ``months``; the outer range reaches the scan."""
     first = dt.datetime.combine(months[0], dt.time())
     last = months[-1]
+    wanted = (F.col(ts) >= F.lit(first)) & month_start(ts).isin(months)
+    if last >= dt.date(dt.MAXYEAR, 12, 1):  # no later month to end before
+        return wanted
     after_last = dt.datetime(last.year + (last.month == 12), last.month % 12 + 1, 1)
-    return (
-        (F.col(ts) >= F.lit(first))
-        & (F.col(ts) < F.lit(after_last))
-        & month_start(ts).isin(months)
-    )
+    return wanted & (F.col(ts) < F.lit(after_last))
 
 
 def refresh_months(

@@ -37,8 +37,6 @@ class Lake:
 
     # names -------------------------------------------------------------------------------
     def database(self, layer: str) -> str:
-        if layer not in LAYERS:
-            raise ValueError(f"unknown layer {layer!r}")
         return f"{layer}{self.suffix}"
 
     def name(self, layer: str, table: str) -> str:
@@ -57,10 +55,14 @@ class Lake:
     def create_layers(self) -> None:
         """Create the four layer databases if absent; existing ones are left untouched."""
         for layer in LAYERS:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {_quote(self.database(layer))} "
-                f"LOCATION '{self.root}/{layer}'"
-            )
+            self.create_layer(layer)
+
+    def create_layer(self, layer: str) -> None:
+        """Create one database if absent: a layer, or a dataset that the manifest names."""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_quote(self.database(layer))} "
+            f"LOCATION '{self.root}/{layer}'"
+        )
 
     def create_empty(self, layer: str, table: str, schema: StructType) -> bool:
         """Create an empty versioned table if the name is free; return whether it was made."""
@@ -99,10 +101,19 @@ class Lake:
         return versioned
 
     def append(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Append rows to a plain table, creating it on first use; old rows are never rewritten."""
-        writer = df.write.format("parquet").mode("append").option(
-            "path", self.location(layer, table)
-        )
+        """Append rows to the current version of a table, creating it on first use.
+
+        Old rows are never rewritten, and readers of the view see the new ones.
+        """
+        versions = [
+            t.name
+            for t in self.spark.catalog.listTables(_quote(self.database(layer)))
+            if t.name.startswith(f"{table.lower()}__v")
+        ]
+        if not versions:
+            self.replace(layer, table, df, partition_by)
+            return
+        writer = df.write.format("parquet").mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(layer, table))
+        writer.saveAsTable(self.name(layer, max(versions)))

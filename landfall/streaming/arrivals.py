@@ -67,10 +67,15 @@ def ingest_arrivals(work_dir: str, lines: DataFrame, manifest: DataFrame, field_
                 "table", "error", "file_path", F.col("raw_line").alias("raw_row"),
                 F.current_timestamp().alias("ingestion_ts"),
             ).write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
-            targets = {(r["table"], r["contract"]) for r in heads.select("table", "contract").distinct().collect()}
-            for table, contract in sorted(targets):
-                rows = v.typed_rows(annotated.filter(F.col("table") == table), contracts[contract])
-                rows.write.mode("overwrite").parquet(f"{work_dir}/staging/{table}/batch={batch_id}")
+            targets: dict[tuple[str, str], list[str]] = {}
+            for r in heads.select("dataset", "table", "contract").distinct().orderBy("contract").collect():
+                targets.setdefault((r["dataset"], r["table"]), []).append(r["contract"])
+            for (dataset, table), names in targets.items():
+                routed = annotated.filter((F.col("dataset") == dataset) & (F.col("table") == table))
+                rows = v.typed_rows(routed, contracts[names[0]])
+                for name in names[1:]:
+                    rows = rows.unionByName(v.typed_rows(routed, contracts[name]), allowMissingColumns=True)
+                rows.write.mode("overwrite").parquet(f"{work_dir}/{dataset}/{table}/batch={batch_id}")
             counts = annotated.groupBy("file_path", "generation").agg(
                 F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("valid")).alias("_valid")
             )

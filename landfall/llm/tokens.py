@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import block_texts, document_blocks, pack, read_corpus, unpack, with_replies
+from landfall.llm.common import block_texts, document_blocks, read_corpus, with_replies
 
 BYTES_PER_PART = 24 << 20  # text whose distinct words one task encodes
 AT_ONCE = 10_000  # words; the library keeps far more about each one than its ids
@@ -59,6 +59,15 @@ def _distinct_words(texts: pa.Array, parts: int) -> list[list[bytes]]:
     return out
 
 
+def _split_ids(data: bytes, end: int) -> list[bytes]:
+    """The ids of each word, from compressed ids that have ``end`` after each word's."""
+    ids = np.frombuffer(zlib.decompress(data), np.min_scalar_type(end))
+    stops = np.flatnonzero(ids == end)
+    starts = np.append(0, stops[:-1] + 1)
+    whole = ids.astype("<u4").tobytes()
+    return [whole[a:b] for a, b in zip((4 * starts).tolist(), (4 * stops).tolist())]
+
+
 def encode(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of each document.
 
@@ -70,10 +79,13 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BYTES_PER_PART
     blocks = document_blocks(documents)
+    end = len(_pieces(definition))  # one more than any id
+    kind = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(end)))
 
     def send(key, table):
         _, texts = block_texts(table["packed"])
-        rows = [(i, pack({"word": w})) for i, w in enumerate(_distinct_words(texts, parts)) if w]
+        words = enumerate(_distinct_words(texts, parts))
+        rows = [(i, zlib.compress(b"\n".join(w), 1)) for i, w in words if w]
         return pa.table(
             {
                 "block": pa.array([key[0].as_py()] * len(rows), pa.int64()),
@@ -83,15 +95,15 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
         )
 
     def encode_part(table):
-        sent = [unpack(x.as_buffer())["word"].combine_chunks() for x in table["words"]]
+        sent = [pa.array(zlib.decompress(x.as_py()).split(b"\n"), pa.binary()) for x in table["words"]]
         seen = pa.chunked_array(sent).dictionary_encode().unify_dictionaries()
         words, ids = seen.chunk(0).dictionary, []
         for at in range(0, len(words), AT_ONCE):
             some = [w.decode("utf-8", "replace") for w in words.slice(at, AT_ONCE).to_pylist()]
             found = _tokenizer(definition).encode_batch(some, add_special_tokens=False)
-            ids += [np.array(x.ids, "<u4").tobytes() for x in found]
-        ids = pa.array(ids, pa.binary())
-        packed = [pack({"ids": ids.take(chunk.indices)}) for chunk in seen.chunks]
+            ids.append(pa.array([[*x.ids, end] for x in found], kind))
+        ids = pa.concat_arrays(ids)
+        packed = [zlib.compress(ids.take(chunk.indices).flatten().to_numpy(), 1) for chunk in seen.chunks]
         return pa.table(
             {"block": table["block"], "part": table["part"], "ids": pa.array(packed, pa.binary())}
         )
@@ -100,7 +112,7 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
         keys, texts = block_texts(packed)
         words, ids_of = _distinct_words(texts, parts), {}
         for part, ids in zip(replies["part"].to_pylist(), replies["ids"]):
-            ids_of.update(zip(words[part], unpack(ids.as_buffer())["ids"].to_pylist()))
+            ids_of.update(zip(words[part], _split_ids(ids.as_py(), end)))
         ids = [b"".join(map(ids_of.__getitem__, text.as_py().split())) for text in texts]
         return pa.table({"doc_id": keys, "ids": pa.array(ids, pa.binary())})
 
@@ -115,9 +127,10 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     Pieces are separated by spaces, as the library decodes a vocabulary without a decoder.
     A null or empty ``ids`` decodes to an empty text.
     """
+    pieces = _pieces(definition)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = _pieces(definition).__getitem__
+        piece = pieces.__getitem__
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)

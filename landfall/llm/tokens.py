@@ -68,18 +68,25 @@ def _split_ids(data: bytes, end: int) -> list[bytes]:
     return [whole[a:b] for a, b in zip((4 * starts).tolist(), (4 * stops).tolist())]
 
 
-def encode(documents: DataFrame, definition: str) -> DataFrame:
+def _joined_pieces(ids: bytes | None, pieces: list[str]) -> str:
+    return " ".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def encode(documents: DataFrame, definition: str, with_text: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of each document.
 
     ``documents`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
     The ids are those of the tokenizer without added special tokens, truncation or padding; a
     null or empty text has none. The tokenizer's own special tokens count when a text spells
-    them out, as the library does by default.
+    them out, as the library does by default. ``with_text`` adds ``text``, decoded from the ids
+    as ``decode`` does it, by the task that holds them already.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BYTES_PER_PART
     blocks = document_blocks(documents)
-    end = len(_pieces(definition))  # one more than any id
+    pieces = _pieces(definition)
+    end = len(pieces)  # one more than any id
+    schema = "doc_id long, ids binary" + ", text string" * with_text
     kind = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(end)))
 
     def send(key, table):
@@ -114,11 +121,14 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
         for part, ids in zip(replies["part"].to_pylist(), replies["ids"]):
             ids_of.update(zip(words[part], _split_ids(ids.as_py(), end)))
         ids = [b"".join(map(ids_of.__getitem__, text.as_py().split())) for text in texts]
-        return pa.table({"doc_id": keys, "ids": pa.array(ids, pa.binary())})
+        out = {"doc_id": keys, "ids": pa.array(ids, pa.binary())}
+        if with_text:
+            out["text"] = pa.array([_joined_pieces(x, pieces) for x in ids], pa.string())
+        return pa.table(out)
 
     sent = blocks.groupBy("block").applyInArrow(send, "block long, part long, words binary")
     replies = sent.groupBy("part").applyInArrow(encode_part, "block long, part long, ids binary")
-    return with_replies(blocks, replies, join, "doc_id long, ids binary")
+    return with_replies(blocks, replies, join, schema)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -130,14 +140,10 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     pieces = _pieces(definition)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = pieces.__getitem__
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                decoded = [
-                    " ".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist()))
-                    for x in rows["ids"]
-                ]
+                decoded = [_joined_pieces(x.as_py(), pieces) for x in rows["ids"]]
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": rows["ids"], "text": decoded})
 
     rows = encoded.select("doc_id", "ids")
@@ -152,8 +158,8 @@ def token_digests(
     ``tokenizer`` is a file in the folder that TOKENIZER_DIR names, or a whole path.
     """
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
-    encoded = encode(read_corpus(spark, tables_dir, "documents"), definition)
-    return decode(encoded, definition).select(
+    encoded = encode(read_corpus(spark, tables_dir, "documents"), definition, with_text=True)
+    return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

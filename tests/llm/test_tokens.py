@@ -39,5 +39,13 @@ def test_matches_the_library(spark, definition):
         assert got[key].text == whole.decode(ids, skip_special_tokens=False), text
 
 
+def test_texts_decoded_along_with_encoding(spark, definition):
+    table = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    along = encode(table, definition, with_text=True)
+    after = decode(encode(table, definition), definition)
+    assert along.columns == after.columns
+    assert sorted(along.collect()) == sorted(after.collect())
+
+
 def test_no_documents(spark, definition):
     assert encode(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0

@@ -59,3 +59,16 @@ def path_stem(path: Column | str, suffix: str = ".csv") -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def record_text(names: Column, values: Column) -> Column:
+    """Field names and values as one text, ``{'name': 'value', ...}``; null values are left out.
+
+    A backslash goes before every backslash and single quote inside a name or value.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit("'"), F.regexp_replace(text, r"([\\'])", r"\\$1"), F.lit("'"))
+
+    pairs = F.zip_with(names, values, lambda n, v: F.concat(quoted(n), F.lit(": "), quoted(v)))
+    return F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}"))

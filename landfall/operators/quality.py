@@ -175,6 +175,17 @@ def failing_rows(
     return with_flags.filter(any_failure)
 
 
+def with_failed_checks(rows: DataFrame, gate: Gate, as_of: str | dt.date | None = None) -> DataFrame:
+    """``rows`` with ``failed``: the names of the gate's checks that each row breaks.
+
+    Every row of a repeated id breaks the check on duplicates.
+    """
+    repeated = rows.groupBy(gate.id_column).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    checks = _row_checks(gate, as_of) | {"duplicate_ids": F.col("_rows").isNotNull()}
+    failed = F.array_compact(F.array(*[F.when(checks[name], F.lit(name)) for name in gate.order]))
+    return rows.join(repeated, gate.id_column, "left").select(*rows.columns, failed.alias("failed"))
+
+
 def future_rows(
     df: DataFrame, column: str, as_of: str | dt.date | None = None
 ) -> DataFrame:

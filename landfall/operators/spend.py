@@ -47,6 +47,11 @@ def monthly_spend(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     per_month = transactions.groupBy(
         "customer_id", month_start("transaction_dttm").alias("month_date")
     ).agg(F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_rows"))
+    return with_names(per_month, customers)
+
+
+def with_names(per_month: DataFrame, customers: DataFrame) -> DataFrame:
+    """The monthly report from ``_total`` and ``_rows`` of each (customer_id, month_date)."""
     names = broadcast_if_bounded(customer_names(customers))
     joined = per_month.join(names, "customer_id", "left")
     return (
@@ -86,17 +91,32 @@ def ltv_ventiles(transactions: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_ltv(transactions: DataFrame) -> DataFrame:
-    """The first ceil(n / 20) customers by lifetime value: bucket 1 of the ventiles."""
-    ltv = lifetime_value(transactions).select("customer_id", "lifetime_value")
-    ranked = with_rank(
-        ltv,
-        [F.col("lifetime_value").desc(), F.col("customer_id").asc()],
-        size_col="_n",
-    )
-    return ranked.filter(F.col("rank") <= top_fraction_count(F.col("_n"), BUCKETS)).select(
-        "customer_id", "lifetime_value"
+def top_customers_sql(transactions: str) -> str:
+    """SQL for the first ceil(n / 20) of n customers by lifetime value, then id.
+
+    ``transactions`` is a table as SQL names it, so that a view over this text follows the
+    table. Customers are counted in narrow steps of value, whose running totals tell where the
+    cut falls; only customers down to that step are numbered, each step by itself.
+    """
+    held = f"coalesce(try_cast(amount AS {EXACT_MONEY}), 0)"
+    return f"""
+    WITH spent AS (
+      SELECT customer_id,
+        CAST(sum(CASE WHEN amount IS NOT NULL THEN {held} END) AS double)
+          + sum(amount - CAST({held} AS double)) AS lifetime_value
+      FROM {transactions} GROUP BY customer_id
+    ), stepped AS (
+      SELECT *, floor(sign(lifetime_value) * ln(1 + abs(lifetime_value)) * 1000) AS step FROM spent
+    ), steps AS (
+      SELECT step AS of_step, sum(count(*)) OVER (ORDER BY step DESC) - count(*) AS before,
+        ceil(sum(count(*)) OVER () / {BUCKETS}) AS wanted
+      FROM stepped GROUP BY step
+    ), numbered AS (
+      SELECT customer_id, lifetime_value, wanted,
+        before + row_number() OVER (PARTITION BY step ORDER BY lifetime_value DESC, customer_id) AS place
+      FROM stepped JOIN steps ON step <=> of_step WHERE before < wanted
     )
+    SELECT customer_id, lifetime_value FROM numbered WHERE place <= wanted"""
 
 
 def top_customers_monthly(transactions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.casting import can_fail, parse_as
-from landfall.functions.text import strip_bom
+from landfall.functions.text import record_text, strip_bom
 from landfall.operators.contracts import Contract, FieldSpec
 from landfall.operators.joins import broadcast_if_bounded
 
@@ -186,7 +186,8 @@ def annotate(lines: DataFrame, files: DataFrame, contracts: dict[str, Contract])
     """Bind and validate the data lines of ``files`` (rows of ``file_headers``).
 
     Adds ``fields``, ``field_count``, ``count_ok``, ``error`` and ``valid``, plus one value
-    column per contract slot. A wrong field count is the line's only failure; otherwise each
+    column per contract slot. ``raw_row`` is what the quarantine log keeps of a rejected line:
+    the text of its named fields, or the line itself where they can't be told apart. A wrong field count is the line's only failure; otherwise each
     contract field in order may fail as missing (required and null: empty or absent from the
     header) or bad_type (non-null and not of its type). Lines of unusable files are counted
     but not bound: their fields, error and valid flag are null.
@@ -214,7 +215,9 @@ def annotate(lines: DataFrame, files: DataFrame, contracts: dict[str, Contract])
         f"{FIELD_COUNT}: %d fields for %d header names", F.col("field_count"), F.col("_header_size")
     )
     error = F.when(F.col("usable"), F.when(F.col("count_ok"), checks).otherwise(count_error))
-    return rows.withColumn("error", error).withColumn("valid", F.col("error") == F.lit(""))
+    rows = rows.withColumn("error", error).withColumn("valid", F.col("error") == F.lit(""))
+    record = F.when(F.col("count_ok"), record_text(F.col("header"), F.col("fields"))).otherwise(F.col("line"))
+    return rows.withColumn("raw_row", F.when(~F.col("valid"), record))
 
 
 def outcome_columns(annotated: DataFrame) -> DataFrame:
@@ -225,7 +228,7 @@ def outcome_columns(annotated: DataFrame) -> DataFrame:
     slots = [c for c in annotated.columns if c.startswith("_value")]
     return annotated.select(
         "file_path", "generation", "line_no", "line", "stem", "dataset", "table", "contract", "usable",
-        "field_count", "count_ok", "error", "valid", *slots,
+        "field_count", "count_ok", "error", "valid", "raw_row", *slots,
     )
 
 
@@ -295,5 +298,6 @@ def rejected_rows(annotated: DataFrame) -> DataFrame:
             F.col("line").alias("raw_line"),
             F.col("error"),
             F.col("count_ok"),
+            F.col("raw_row"),
         ],
     )

@@ -17,6 +17,7 @@ from landfall.functions.dates import month_start
 from landfall.functions.text import strip_bom, trim_unicode
 from landfall.operators import validation as v
 from landfall.operators.contracts import (
+    Contract,
     contract_specs,
     layer_columns,
     load_contracts,
@@ -274,6 +275,38 @@ def create_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer_columns(field_contracts)
 
 
+def stage_and_quarantine(
+    lake: Lake,
+    annotated: DataFrame,
+    targets: set[tuple[str, str, str]],
+    contracts: dict[str, Contract],
+    run_ts: dt.datetime | None = None,
+    allow_empty: bool = False,
+) -> None:
+    """Append the rejected lines to the quarantine log, then replace each target once.
+
+    ``targets`` are the (dataset, table, contract) that the lines are routed to; a table that
+    several contracts feed takes the rows of all. A target without valid rows keeps its table.
+    """
+    stamp = F.lit(run_ts) if run_ts is not None else F.current_timestamp()
+    rejects = v.rejected_rows(annotated).select(
+        "table", "error", "file_path", "raw_row", stamp.cast("timestamp").alias("ingestion_ts")
+    )
+    append_rejects(lake, rejects)
+    by_table: dict[tuple[str, str], list[str]] = {}
+    for dataset, table, contract in sorted(targets):
+        by_table.setdefault((dataset, table), []).append(contract)
+    for (dataset, table), names in by_table.items():
+        routed = annotated.filter((F.col("dataset") == dataset) & (F.col("table") == table))
+        parts = [v.typed_rows(routed, contracts[c]).drop("file_path", "generation", "line_no") for c in names]
+        valid = parts[0]
+        for part in parts[1:]:
+            valid = valid.unionByName(part, allowMissingColumns=True)
+        if allow_empty or not valid.isEmpty():
+            lake.create_layer(dataset)
+            lake.replace(dataset, table, valid)
+
+
 def ingest(
     lake: Lake,
     lines: DataFrame,
@@ -326,33 +359,8 @@ def ingest(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        stamp = F.lit(run_ts) if run_ts is not None else F.current_timestamp()
-        rejects = v.rejected_rows(annotated).select(
-            "table", "error", "file_path", F.col("raw_line").alias("raw_row"),
-            stamp.cast("timestamp").alias("ingestion_ts"),
-        )
-        lake.create_layers()
-        lake.append("quarantine", QUARANTINE_TABLE, rejects)
-
-        targets: dict[tuple[str, str], set[str]] = {}
-        for r in plan.values():
-            targets.setdefault((r["dataset"], r["table"]), set()).add(r["contract"])
-        for (dataset, table), names in sorted(targets.items()):
-            routed = annotated.filter((F.col("dataset") == dataset) & (F.col("table") == table))
-            parts = [
-                v.typed_rows(routed, contracts[c]).drop(
-                    "file_path", "generation", "line_no"
-                )
-                for c in sorted(names)
-            ]
-            valid = parts[0]
-            for part in parts[1:]:
-                valid = valid.unionByName(part, allowMissingColumns=True)
-            if not allow_empty and valid.limit(1).count() == 0:
-                continue
-            lake.create_layer(dataset)
-            lake.replace(dataset, table, valid)
-
+        targets = {(r["dataset"], r["table"], r["contract"]) for r in plan.values()}
+        stage_and_quarantine(lake, annotated, targets, contracts, run_ts, allow_empty)
         counts = {
             (r["file_path"]): r
             for r in annotated.groupBy("file_path").agg(
@@ -385,6 +393,20 @@ def loadable_paths(lines: DataFrame, manifest: DataFrame, field_contracts: DataF
     return sorted(r["file_path"] for r in rows)
 
 
+def newest_drops(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> list[str]:
+    """Of the loadable paths that bring the same file to the same table, the one landed last.
+
+    There is at most one for each manifest entry and contract, however many drops have landed.
+    """
+    heads = headers_of(lines, manifest, field_contracts).join(newest_versions(lines), ["file_path", "generation"])
+    newest = (
+        heads.filter(F.col("mapped") & F.col("usable"))
+        .groupBy("dataset", "table", "stem")
+        .agg(F.max(F.struct("generation", "file_path")).alias("_last"))
+    )
+    return sorted(r["file_path"] for r in newest.select("_last.file_path").collect())
+
+
 def ingest_changed_files(spark: SparkSession, tables_dir: str, changed_files: list[str] | None = None) -> DataFrame:
     """Load changed files into a new lake; by default every loadable landed path."""
     lines, manifest, contracts = _landing(spark, tables_dir)
@@ -406,7 +428,7 @@ def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(spark, fresh_dir(spark, "quarantine"), suffix=f"_{run_suffix()}")
     append_rejects(lake, read_table(spark, tables_dir, "quarantine_log"))
     rejects = routed_rejects(lines, manifest, contracts).select(
-        "table", "error", "file_path", F.col("raw_line").alias("raw_row"),
+        "table", "error", "file_path", "raw_row",
         F.current_timestamp().alias("ingestion_ts"),
     )
     append_rejects(lake, rejects)

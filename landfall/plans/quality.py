@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.text import has_outer_whitespace
+from landfall.functions.text import has_outer_whitespace, record_text
 from landfall.operators import quality
 from landfall.operators.cleaning import (
     CUSTOMER_COLUMNS,
@@ -19,7 +19,7 @@ from landfall.operators.cleaning import (
     clean_transactions,
 )
 from landfall.session import fresh_dir, run_suffix
-from landfall.sources.lake import Lake
+from landfall.sources.lake import QUARANTINE_TABLE, Lake
 from landfall.sources.tables import read_table
 
 # Run date of the checks when none is given: the close of the loaded period. A session can
@@ -211,6 +211,45 @@ def promote_transactions(lake: Lake, staged: DataFrame, as_of=None, raise_on_fai
     )
 
 
+def promote_passing(lake: Lake, staged: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Replace curated transactions by the staged ones that pass; quarantine the others.
+
+    Rows that are equal in every column count as one. Rejects are logged, with every check they
+    break, before the curated table is replaced.
+    """
+    path = fresh_dir(lake.spark, "checked-transactions")
+    distinct = staged.select(*TRANSACTION_COLUMNS).distinct()
+    quality.with_failed_checks(distinct, quality.TRANSACTIONS_GATE, as_of).write.parquet(path)
+    checked = lake.spark.read.parquet(path)
+    fields = F.array(
+        *[F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("n"), F.col(c).cast("string").alias("v"))) for c in TRANSACTION_COLUMNS]
+    )
+    rejects = checked.filter(F.size("failed") > 0).withColumn("_fields", F.array_compact(fields))
+    lake.append(
+        "quarantine",
+        QUARANTINE_TABLE,
+        rejects.select(
+            F.lit("transactions").alias("table"),
+            F.array_join("failed", "; ").alias("error"),
+            F.lit(None).cast("string").alias("file_path"),
+            record_text(F.col("_fields.n"), F.col("_fields.v")).alias("raw_row"),
+            F.current_timestamp().alias("ingestion_ts"),
+        ),
+    )
+    passing = clean_transactions(checked.filter(F.size("failed") == 0))
+    lake.replace("curated", "transactions", passing.orderBy("transaction_id"))
+    return lake.read("curated", "transactions")
+
+
+def promote_passing_transactions(
+    spark: SparkSession, tables_dir: str, as_of: str | dt.date | None = None
+) -> DataFrame:
+    """Curate the staged transactions that pass the gate, so that bad rows hold back no others."""
+    lake = Lake(spark, fresh_dir(spark, "promote-passing"), suffix=f"_{run_suffix()}")
+    lake.create_layers()
+    return promote_passing(lake, read_table(spark, tables_dir, "staged_transactions"), run_date(spark, as_of))
+
+
 def _curate(spark, tables_dir, name, promoter, as_of) -> DataFrame:
     lake = Lake(spark, fresh_dir(spark, f"curate-{name}"), suffix=f"_{run_suffix()}")
     lake.create_layers()

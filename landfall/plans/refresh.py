@@ -15,7 +15,12 @@ from landfall.operators import spend
 from landfall.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, clean_customers, clean_transactions
 from landfall.plans import ingest as ingest_jobs
 from landfall.plans.quality import promote_customers, promote_transactions, run_date
-from landfall.plans.reports import MONTHLY_SPEND_COLUMNS, publish_top_customers_view, write_monthly_spend
+from landfall.plans.reports import (
+    MONTHLY_SPEND_COLUMNS,
+    TOP_CUSTOMERS_VIEW,
+    publish_top_customers_view,
+    write_monthly_spend,
+)
 from landfall.session import fresh_dir, run_suffix, shared_dir
 from landfall.sources.lake import Lake
 from landfall.sources.tables import read_table
@@ -164,13 +169,11 @@ def run_analysis_step(
     inputs: dict[str, DataFrame],
     lake: Lake | None = None,
     name: str | None = None,
-    as_view: bool = False,
 ) -> DataFrame:
-    """Run a user report over named inputs; keep it as an analysis table or a view.
+    """Run a user report over named inputs; with a lake, keep it as an analysis table.
 
     ``sql`` names its inputs as ``IDENTIFIER(:name)``; each input is bound to a temporary
-    view. With ``lake`` and ``name`` the result replaces an analysis table, unless
-    ``as_view`` asks for a view, which follows later changes to its inputs.
+    view. With ``lake`` and ``name`` the result replaces an analysis table.
     """
     args = {}
     for key, df in inputs.items():
@@ -178,15 +181,23 @@ def run_analysis_step(
         df.createOrReplaceTempView(view)
         args[key] = view
     result = spark.sql(sql, args=args)
-    if name is None:
+    if name is None or lake is None:
         return result
-    if as_view or lake is None:
-        result.createOrReplaceTempView(name)
-        return spark.table(name)
     lake.replace("analysis", name, result)
     return lake.read("analysis", name)
 
 
+def publish_analysis_view(lake: Lake, sql: str, inputs: dict[str, str], name: str) -> DataFrame:
+    """Keep a user report as an analysis view, which follows later changes to its inputs.
+
+    ``sql`` is written as for ``run_analysis_step``; ``inputs`` gives each name's table in SQL.
+    """
+    for key, table in inputs.items():
+        sql = sql.replace(f"IDENTIFIER(:{key})", table)
+    lake.publish("analysis", name, sql)
+    return lake.read("analysis", name)
+
+
 def custom_analysis_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the bundled example report (spend per city and category) over cleaned tables."""
     lake = Lake(spark, fresh_dir(spark, "analysis-step"), suffix=f"_{run_suffix()}")
@@ -202,31 +213,43 @@ def custom_analysis_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the full run -------------------------------------------------------------------------
 
-def full_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Ingest every loadable landed file, gate and curate both tables, then both reports.
+def full_refresh(spark: SparkSession, tables_dir: str, as_of=None, lake: Lake | None = None) -> DataFrame:
+    """Ingest the newest drop of every landed file, gate and curate both tables, then report.
 
     Returns one row per step with its outcome. A failed gate leaves that curated table as it
-    was (empty on a new lake) and the reports are built from what curated holds.
+    was, and skips the reports that read it, which also stay as they were. ``lake`` is a new one
+    by default.
     """
     lines, manifest, contracts = (
         read_table(spark, tables_dir, n) for n in ("landed_lines", "file_mappings", "field_contracts")
     )
-    lake = Lake(spark, fresh_dir(spark, "full-refresh"), suffix=f"_{run_suffix()}")
+    lake = lake or Lake(spark, fresh_dir(spark, "full-refresh"), suffix=f"_{run_suffix()}")
     ingest_jobs.create_layers(lake, contracts)
-    steps = []
-    loaded = ingest_jobs.ingest(lake, lines, manifest, contracts, ingest_jobs.loadable_paths(lines, manifest, contracts))
-    for r in loaded.collect():
-        steps.append(("ingest", r["file_path"], True, None, r["valid_rows"]))
+    loaded = ingest_jobs.ingest(lake, lines, manifest, contracts, ingest_jobs.newest_drops(lines, manifest, contracts))
+    steps = [("ingest", r["file_path"], True, None, r["valid_rows"]) for r in loaded.collect()]
     as_of = run_date(spark, as_of)
+    failed = []
     for table, promoter in (("customers", promote_customers), ("transactions", promote_transactions)):
         result = promoter(lake, lake.read("staging", table), as_of, raise_on_failure=False)
         steps.append(("curate", table, result.passed, result.message, None))
-    monthly = spend.monthly_spend(lake.read("curated", "transactions"), lake.read("curated", "customers"))
-    write_monthly_spend(lake, monthly.select(*MONTHLY_SPEND_COLUMNS))
-    steps.append(("analysis", "customer_monthly_spend", True, None, None))
-    view = f"top_5_percent_customers_ltv_{lake.suffix.strip('_')}"
-    publish_top_customers_view(spark, lake.read("curated", "transactions"), view)
-    steps.append(("analysis", view, True, None, None))
+        failed += [] if result.passed else [table]
+
+    def report(name: str, sources: tuple[str, ...], write: Callable[[], object]) -> None:
+        stale = [t for t in sources if t in failed]
+        if not stale:
+            write()
+        message = f"Skipped: {' and '.join(stale)} failed the gate" if stale else None
+        steps.append(("analysis", name, not stale, message, None))
+
+    def monthly() -> None:
+        spent = spend.monthly_spend(lake.read("curated", "transactions"), lake.read("curated", "customers"))
+        write_monthly_spend(lake, spent.select(*MONTHLY_SPEND_COLUMNS))
+
+    report("customer_monthly_spend", ("customers", "transactions"), monthly)
+    report(
+        TOP_CUSTOMERS_VIEW, ("transactions",),
+        lambda: publish_top_customers_view(lake, lake.name("curated", "transactions")),
+    )
     return spark.createDataFrame(
         steps, "step string, target string, passed boolean, message string, rows bigint"
     )

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import spend
-from landfall.session import fresh_dir, run_suffix
+from landfall.session import fresh_dir, run_suffix, use_utc
 from landfall.sources.lake import Lake
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, table_path
 
 MONTHLY_SPEND_COLUMNS = (
     "customer_id",
@@ -21,6 +21,8 @@ MONTHLY_SPEND_COLUMNS = (
     "avg_transaction_amount",
 )
 
+TOP_CUSTOMERS_VIEW = "top_5_percent_customers_ltv"
+
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staged_transactions")
@@ -60,20 +62,22 @@ def ltv_ventiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.ltv_ventiles(_tx(spark, tables_dir))
 
 
-def publish_top_customers_view(
-    spark: SparkSession, transactions: DataFrame, view_name: str = "top_5_percent_customers_ltv"
-) -> DataFrame:
-    """Register the top-twentieth ranking as a named view over ``transactions``.
+def publish_top_customers_view(lake: Lake, transactions: str) -> DataFrame:
+    """Create the analysis view of the top twentieth of customers; return its rows.
 
-    The view stores the plan, not rows: every read ranks the transactions as they are then.
+    ``transactions`` is the table's name in SQL. The view keeps the statement, not rows or
+    files, so every read ranks what that name holds then.
     """
-    spend.top_customers_ltv(transactions).createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    lake.publish("analysis", TOP_CUSTOMERS_VIEW, spend.top_customers_sql(transactions))
+    return lake.read("analysis", TOP_CUSTOMERS_VIEW)
 
 
 def top_customers_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top twentieth of customers by lifetime value, published as a view."""
-    return publish_top_customers_view(spark, _tx(spark, tables_dir))
+    use_utc(spark)
+    lake = Lake(spark, fresh_dir(spark, "top-customers"), suffix=f"_{run_suffix()}")
+    lake.create_layers()
+    return publish_top_customers_view(lake, f"parquet.`{table_path(tables_dir, 'staged_transactions')}`")
 
 
 def top_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

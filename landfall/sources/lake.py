@@ -100,6 +100,10 @@ class Lake:
         )
         return versioned
 
+    def publish(self, layer: str, view: str, sql: str) -> None:
+        """Create or replace a view of a query, which every read of the view runs anew."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {sql}")
+
     def append(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows to the current version of a table, creating it on first use.
 

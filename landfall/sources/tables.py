@@ -8,6 +8,7 @@ Tables:
   quarantine_log       the shared reject log
   file_mappings        the routing manifest (csv_path, dataset, table, position)
   field_contracts      field contracts (contract, position, name, type, mode)
+  field_rules          value rules of contract fields (pattern, allowed, minimum, maximum)
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ TABLES = (
     "quarantine_log",
     "file_mappings",
     "field_contracts",
+    "field_rules",
 )
 
 

@@ -64,7 +64,7 @@ def ingest_arrivals(work_dir: str, lines: DataFrame, manifest: DataFrame, field_
         )
         try:
             v.rejected_rows(annotated).select(
-                "table", "error", "file_path", F.col("raw_line").alias("raw_row"),
+                "table", "error", "file_path", "raw_row",
                 F.current_timestamp().alias("ingestion_ts"),
             ).write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
             targets: dict[tuple[str, str], list[str]] = {}

@@ -1,9 +1,9 @@
 """Monthly spend per customer kept current while transactions stream in.
 
-Transactions are matched to the fixed customer table as they arrive and summed per
-(customer, name, month) in a stateful aggregation with no watermark: a row that arrives
+Transactions are summed per customer and month as they arrive, in a stateful aggregation with no watermark: a row that arrives
 months late still updates its own month, and nothing is dropped. State lives in the
-checkpoint, so a restart resumes without counting a row twice.
+checkpoint, so a restart resumes without counting a row twice. Customers' names join the sums
+when the report is read, so single transactions never meet the customer table.
 """
 
 from __future__ import annotations
@@ -12,27 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
-from landfall.operators.joins import broadcast_if_bounded
-from landfall.operators.spend import customer_names
+from landfall.operators.spend import with_names
 from landfall.session import fresh_dir
 from landfall.sources.tables import read_table
 from landfall.streaming.common import current_groups, file_stream, keep_updates, run_until_drained
 
-KEYS = ("customer_id", "full_name", "month_date")
-VALUES = ("total_monthly_spend", "avg_transaction_amount")
+KEYS = ("customer_id", "month_date")
+VALUES = ("_total", "_rows")
 
 
-def monthly_spend_updates(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Streaming aggregate of spend per (customer_id, full_name, month_date)."""
-    names = broadcast_if_bounded(customer_names(customers))
-    joined = transactions.select("customer_id", "transaction_dttm", "amount").join(
-        names, "customer_id", "left"
-    )
-    return joined.groupBy(
-        "customer_id", "full_name", month_start("transaction_dttm").alias("month_date")
-    ).agg(
-        F.sum("amount").alias("total_monthly_spend"),
-        F.avg("amount").alias("avg_transaction_amount"),
+def monthly_spend_updates(transactions: DataFrame) -> DataFrame:
+    """Streaming sum and count of amounts per (customer_id, month_date)."""
+    return transactions.groupBy("customer_id", month_start("transaction_dttm").alias("month_date")).agg(
+        F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_rows")
     )
 
 
@@ -43,12 +35,12 @@ def run_monthly_spend_stream(
     schema = spark.read.parquet(f"{source_folder}/{file_glob}").schema
     stream = file_stream(spark, source_folder, schema, file_glob, files_per_batch=1)
     writer = (
-        monthly_spend_updates(stream, customers)
+        monthly_spend_updates(stream)
         .writeStream.outputMode("update")
         .foreachBatch(keep_updates(f"{work_dir}/updates"))
     )
     run_until_drained(writer, f"{work_dir}/checkpoint")
-    return current_groups(spark, f"{work_dir}/updates", KEYS, VALUES)
+    return with_names(current_groups(spark, f"{work_dir}/updates", KEYS, VALUES), customers)
 
 
 def streaming_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

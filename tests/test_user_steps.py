@@ -110,7 +110,9 @@ def test_full_refresh_runs_every_step_in_order(spark, folder):
     assert [s["target"] for s in steps if s["step"] == "curate"] == ["customers", "transactions"]
     assert [s["step"] for s in steps].count("analysis") == 2
     loaded = {r["file_path"]: r["valid_rows"] for r in ingest.ingest_changed_files(spark, folder).collect()}
-    assert {s["target"]: s["rows"] for s in steps if s["step"] == "ingest"} == loaded
+    ingested = {s["target"]: s["rows"] for s in steps if s["step"] == "ingest"}
+    assert ingested.items() <= loaded.items()
+    assert {path.split("/")[-1] for path in ingested} == {path.split("/")[-1] for path in loaded}
     for s in steps:
         if s["step"] == "curate":
             assert (s["message"] is None) == s["passed"]

@@ -22,9 +22,13 @@ PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-SECRET = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=(?:password|token|secret|api_key) ?[=:] ?\"?)[A-Za-z0-9]{8,128}"
-PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, CARD, SOCIAL, DATE, SECRET))
-MAY_HOLD = r"[0-9@]|AKIA|password|token|secret|api_key"
+ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
+SECRET_NAME = r"(?i:password|token|secret|api_key)[\"']? ?[=:] ?[\"']?"
+SECRET = rf"{SECRET_NAME}(?!{EMAIL})[A-Za-z0-9](?:[_.~+/=-]*+[A-Za-z0-9]){{7,}}+"
+PERSONAL = "|".join((SECRET, EMAIL, ADDRESS, PHONE, CARD, SOCIAL, DATE, ACCESS_KEY))
+MAY_HOLD = r"[0-9@]|AKIA|(?i:password|token|secret|api_key)"
+#: Pieces of 8 to 128 signs that a longer value is cut into.
+PIECE = r".{8,128}(?!.{1,7}$)"
 #: The days of 196 years, which are 147 times 487.
 FIRST_DAY, DAY_PARTS = "1901-01-01", (147, 487)
 
@@ -69,6 +73,13 @@ def permuted_text(value: Column, key: str) -> Column:
     return F.concat(out["a"], out["b"])
 
 
+def permuted_secret(value: Column, key: str) -> Column:
+    """A secret behind its name (``token = "..``) with the name kept; of any length."""
+    name = F.regexp_extract(value, f"^{SECRET_NAME}", 0)
+    pieces = F.regexp_extract_all(F.substring(value, F.length(name) + 1, F.length(value)), F.lit(PIECE), F.lit(0))
+    return F.concat(name, F.array_join(F.transform(pieces, lambda piece: permuted_text(piece, key)), ""))
+
+
 def _check_sum(digits: Column) -> Column:
     """The Luhn sum of a digit string, modulo 10."""
     each = F.transform(
@@ -118,7 +129,8 @@ def _pseudonym(value: Column, key: str) -> Column:
     at = F.instr(value, "@")
     name, rest = F.substring(value, F.lit(1), at - 1), F.substring(value, at, F.length(value))
     return (
-        F.when(at > 0, F.concat(permuted_text(name, key), rest))
+        F.when(is_whole(SECRET), permuted_secret(value, key))
+        .when(at > 0, F.concat(permuted_text(name, key), rest))
         .when(is_whole(ADDRESS), permuted_address(value, key))
         .when(is_whole(DATE), permuted_date(value, key))
         .when(value.startswith("+") | is_whole(SOCIAL), permuted_text(value, key))

@@ -19,13 +19,17 @@ ROUNDS = 8  # even, so that the halves end in their own places
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])"
 PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+#: All groups of digits beside each other that may hold card numbers, up to other personal data.
+CARDS = (
+    r"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])"
+    rf"(?:[ -](?!{EMAIL}|{ADDRESS}|{SOCIAL}|{DATE})[0-9]++(?![A-Za-z]))*+"
+)
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 SECRET_NAME = r"(?i:password|token|secret|api_key)[\"']? ?[=:] ?[\"']?"
 SECRET = rf"{SECRET_NAME}(?!{EMAIL})[A-Za-z0-9](?:[_.~+/=-]*+[A-Za-z0-9]){{7,}}+"
-PERSONAL = "|".join((SECRET, EMAIL, ADDRESS, PHONE, CARD, SOCIAL, DATE, ACCESS_KEY))
+PERSONAL = "|".join((SECRET, EMAIL, ADDRESS, PHONE, SOCIAL, DATE, CARDS, ACCESS_KEY))
 MAY_HOLD = r"[0-9@]|AKIA|(?i:password|token|secret|api_key)"
 #: Pieces of 8 to 128 signs that a longer value is cut into.
 PIECE = r".{8,128}(?!.{1,7}$)"
@@ -99,6 +103,46 @@ def permuted_card(value: Column, key: str) -> Column:
     return F.when(_check_sum(digits(value)) == 0, moved).otherwise(value)
 
 
+def permuted_cards(value: Column, key: str) -> Column:
+    """Groups of digits with each card number among them replaced; others as they are.
+
+    A card number is a run of whole groups with 13 to 19 digits and a right check digit. From
+    left to right, the longest one at each group counts.
+    """
+    digits = lambda x: F.regexp_replace(x, "[^0-9]", "")
+    mark = lambda x: F.regexp_extract(x, "^[ -]?", 0)
+
+    def next_groups(groups: Column, done: Column, i: Column) -> Column:
+        runs = F.transform(
+            F.sequence(F.least(F.size(groups) - i + 1, F.lit(19)), F.lit(1), F.lit(-1)),
+            lambda n: F.struct(F.array_join(F.slice(groups, i, n), "").alias("text"), n.alias("n")),
+        )
+        fits = F.filter(runs, lambda r: F.length(digits(r["text"])).between(13, 19))
+        cards = F.slice(F.filter(fits, lambda r: _check_sum(digits(r["text"])) == 0), 1, 1)
+        moved = F.transform(
+            cards,
+            lambda r: F.struct(
+                F.concat(
+                    done["text"], mark(r["text"]),
+                    permuted_card(F.substring(r["text"], F.length(mark(r["text"])) + 1, F.length(r["text"])), key),
+                ).alias("text"),
+                (i + r["n"]).alias("next"),
+            ),
+        )
+        same = F.struct(F.concat(done["text"], F.element_at(groups, i)).alias("text"), (i + 1).alias("next"))
+        return F.coalesce(F.get(moved, F.lit(0)), same)
+
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+    groups = F.array(F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0)))
+    return F.transform(
+        groups,
+        lambda g: F.aggregate(
+            F.sequence(F.lit(1), F.size(g)), start,
+            lambda done, i: F.when(i < done["next"], done).otherwise(next_groups(g, done, i)),
+        )["text"],
+    )[0]
+
+
 def permuted_address(value: Column, key: str) -> Column:
     """An IPv4 address as another one."""
     part = [F.split(value, r"\.")[i].cast("long") for i in range(4)]
@@ -134,7 +178,7 @@ def _pseudonym(value: Column, key: str) -> Column:
         .when(is_whole(ADDRESS), permuted_address(value, key))
         .when(is_whole(DATE), permuted_date(value, key))
         .when(value.startswith("+") | is_whole(SOCIAL), permuted_text(value, key))
-        .when(is_whole(CARD), permuted_card(value, key))
+        .when(is_whole(CARDS), permuted_cards(value, key))
         .otherwise(permuted_text(value, key))
     )
 

@@ -7,7 +7,8 @@ orders put frequent shingles last, by exact counts, so that neither passages tha
 share nor chance repeats make candidates.
 
 The filter under the first order runs over the whole corpus and leaves groups of documents that
-may be linked. Groups go to tasks in bounded pieces, where the filters under all orders are
+may be linked. There the smaller set of a pair must have the shared shingle in an even shorter
+prefix, so pages of one template that each have too much of their own form no group. Groups go to tasks in bounded pieces, where the filters under all orders are
 intersected and the rest is counted exactly. Documents that are already linked through others
 are not compared again, so thousands of near copies cost little more than their number.
 """
@@ -70,16 +71,41 @@ def _prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - (percent * sizes + 99) // 100 + 1
 
 
-def _prefixes(keys: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def _early_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The same for a set and others that are no smaller, which must share more of it."""
+    return sizes - (2 * percent * sizes + 99 + percent) // (100 + percent) + 1
+
+
+def _prefixes(keys: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the shingles in each set's prefix, by the order that ``keys`` state.
 
-    Sets of ``sizes`` follow one another in ``keys``.
+    Sets of ``sizes`` follow one another in ``keys``. The second array tells which positions
+    are in the shorter prefix, where larger sets must share one.
     """
-    ends, out = np.cumsum(sizes), [np.zeros(0, np.int64)]
-    for end, size, first in zip(ends.tolist(), sizes.tolist(), _prefix_lengths(sizes, percent).tolist()):
+    ends, out, early = np.cumsum(sizes), [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    lengths = (_prefix_lengths(sizes, percent).tolist(), _early_lengths(sizes, percent).tolist())
+    for end, size, first, short in zip(ends.tolist(), sizes.tolist(), *lengths):
         if size:
-            out.append(np.argpartition(keys[end - size : end], first - 1)[:first] + (end - size))
-    return np.concatenate(out)
+            out.append(np.argpartition(keys[end - size : end], (short - 1, first - 1))[:first] + (end - size))
+            early.append(np.arange(first) < short)
+    return np.concatenate(out), np.concatenate(early)
+
+
+def _chained(sets: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, early: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs that connect all sets that may be similar by a prefix shingle they share.
+
+    In the order of sizes, each set follows the last one that has the shingle early.
+    """
+    order = np.lexsort((sets, sizes, tokens))
+    sets, sizes, tokens, early = sets[order], sizes[order], tokens[order], early[order]
+    at = np.arange(len(sets))
+    last = np.append(-1, np.maximum.accumulate(np.where(early, at, -1)))[:-1]
+    near = (last >= 0) & (tokens[last] == tokens) & (100 * sizes[last] >= percent * sizes)
+    heads, first, late = at.copy(), np.flatnonzero(early), np.flatnonzero(near & ~early)
+    heads[first] = np.maximum.accumulate(np.where(near[first], 0, first))
+    heads[late] = heads[last[late]]
+    heads = sets[heads]
+    return np.unique(np.stack([heads, sets])[:, heads != sets], axis=1)
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +114,13 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(values))
 
 
-def links(ids: np.ndarray, texts: pa.Array, words: int, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all of some texts that are similar, directly or through others."""
+def links(
+    ids: np.ndarray, texts: pa.Array, known: np.ndarray, words: int, percent: int
+) -> list[tuple[int, int]]:
+    """Links that connect all of some texts that are similar, directly or through others.
+
+    Texts with equal values in ``known`` are connected already.
+    """
     text, value = shingles(words_of(texts, lower=True), words)
     sizes = np.bincount(text, minlength=len(ids))
     _, token, count = np.unique(value, return_inverse=True, return_counts=True)
@@ -112,9 +143,9 @@ def links(ids: np.ndarray, texts: pa.Array, words: int, percent: int) -> list[tu
             found = [self.holders[a:b] for a, b in zip(self.starts[mine], self.ends[mine])]
             return np.bincount(np.concatenate(found), minlength=len(ids)) if found else np.zeros(len(ids), int)
 
-    filters = [Lists(_prefixes(_order(value, weight, k), sizes, percent)) for k in range(ORDERS)]
+    filters = [Lists(_prefixes(_order(value, weight, k), sizes, percent)[0]) for k in range(ORDERS)]
     every = Lists(np.arange(len(text)))
-    root, found = np.arange(len(ids)), []
+    root, found = np.unique(known, return_inverse=True)[1], []
     for i in range(len(ids)):
         may = root != root[i]
         may[i:] = False
@@ -176,33 +207,31 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         for part, reply in zip(replies["part"].to_pylist(), replies["packed"]):
             classes[places[part]] = unpack(reply.as_buffer())["class"].to_numpy()
         weight = classes[np.searchsorted(known, value)]
-        at = _prefixes(_order(value, weight, 0), sizes, percent)
-        at = at[weight[at] > 0]  # nobody else has the others
+        at, early = _prefixes(_order(value, weight, 0), sizes, percent)
+        shared = weight[at] > 0  # nobody else has the others
+        at, early = at[shared], early[shared]
         part = value[at] % np.uint64(parts)
-        at, part = at[np.argsort(part, kind="stable")], np.sort(part)
+        order = np.argsort(part, kind="stable")
+        at, early, part = at[order], early[order], part[order]
         for start, end in zip(*_runs(part)):
             used, place = np.unique(text[at[start:end]], return_inverse=True)
             about = pack({"set": sets[used], "size": sizes[used]})
-            tokens = pack({"token": value[at[start:end]], "place": place.astype(np.uint32)})
+            tokens = pack({"token": value[at[start:end]], "place": place.astype(np.uint32), "early": early[start:end]})
             out.append((int(part[start]), about, tokens))
         part, about, tokens = zip(*out)
         return pa.table({"part": part, "about": pa.array(about, pa.binary()), "tokens": pa.array(tokens, pa.binary())})
 
     def candidates(table):
         """Chain the sets that share a prefix shingle and don't differ too much in size."""
-        sets, sizes, tokens = [], [], []
+        sets, sizes, tokens, early = [], [], [], []
         for about, packed in zip(table["about"], table["tokens"]):
             about, packed = unpack(about.as_buffer()), unpack(packed.as_buffer())
             place = packed["place"].to_numpy()
             sets.append(about["set"].to_numpy()[place])
             sizes.append(about["size"].to_numpy()[place])
             tokens.append(packed["token"].to_numpy())
-        sets, sizes, tokens = map(np.concatenate, (sets, sizes, tokens))
-        order = np.lexsort((sets, sizes, tokens))
-        sets, sizes, tokens = sets[order], sizes[order], tokens[order]
-        near = (tokens[1:] == tokens[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
-        heads = sets[np.maximum.accumulate(np.where(np.append(False, near), 0, np.arange(len(sets))))]
-        pairs = np.unique(np.stack([heads, sets])[:, heads != sets], axis=1)
+            early.append(packed["early"].to_numpy())
+        pairs = _chained(*map(np.concatenate, (sets, sizes, tokens, early)), percent)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,8 +271,9 @@ def _linked_members(documents: DataFrame, members: DataFrame, words: int, percen
 
     A group of more than a task's share is cut into pieces. Each piece is first compared with
     itself and with one common sample of the group, which links nearly all that can be linked.
-    Then whatever is outside the group's main component visits every piece, so that no link
-    is missed, while pairs known to be connected are never compared.
+    Then whatever is outside the group's main component is cut into pieces of its own, and each
+    of these is compared with every other piece. So no link is missed, no task gets more than
+    two pieces, and pairs known to be connected are never compared.
     """
     blocks = document_blocks(documents)
     sizes = members.groupBy("group").agg(F.ceil(F.sum("size") / PIECE).cast("int").alias("pieces"))
@@ -262,17 +292,20 @@ def _linked_members(documents: DataFrame, members: DataFrame, words: int, percen
     def visits(rows: DataFrame) -> DataFrame:
         return rows.select("doc_id", "group", every).select("doc_id", task(F.col("piece").cast("long")))
 
-    def compared(places: DataFrame) -> DataFrame:
+    def compared(places: DataFrame, meetings: DataFrame | None = None) -> DataFrame:
+        """Links within each task; ``meetings`` (task, meets) sends a task's rows on to others."""
         places = places.distinct().withColumn("block", F.shiftright("doc_id", BLOCK_BITS))
 
         def send(_, packed, wanted):
             out = []
             if wanted.num_rows:
                 ids, texts = block_texts(packed)
-                to, who = wanted["task"].to_numpy(), wanted["doc_id"].to_numpy()
-                for key in np.unique(to):
-                    at = np.searchsorted(ids, who[to == key])
-                    out.append((int(key), pack({"doc_id": ids[at], "text": texts.take(pa.array(at))})))
+                wanted = wanted.sort_by("task")
+                to, who, known = (wanted[c].to_numpy() for c in ("task", "doc_id", "known"))
+                for start, end in zip(*_runs(to)):
+                    at = np.searchsorted(ids, who[start:end])
+                    rows = {"doc_id": ids[at], "known": known[start:end], "text": texts.take(pa.array(at))}
+                    out.append((int(to[start]), pack(rows)))
             return pa.table(
                 {"task": pa.array([x[0] for x in out], pa.int64()), "packed": pa.array([x[1] for x in out], pa.binary())}
             )
@@ -281,14 +314,16 @@ def _linked_members(documents: DataFrame, members: DataFrame, words: int, percen
             rows = unpack_all(table["packed"])
             text = rows["text"].combine_chunks()
             text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
-            pairs = links(rows["doc_id"].to_numpy(), text, words, percent)
+            pairs = links(rows["doc_id"].to_numpy(), text, rows["known"].to_numpy(), words, percent)
             return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
         sent = with_replies(blocks, places, send, "task long, packed binary")
+        if meetings is not None:
+            sent = sent.join(meetings, "task").select(F.col("meets").alias("task"), "packed")
         return written(sent.groupBy("task").applyInArrow(compare, "a long, b long"), "links")
 
     sample = cut.filter("pieces > 1 and pmod(xxhash64(spread), pieces) = 0")
-    found = compared(home.union(visits(sample)))
+    found = compared(home.union(visits(sample)).withColumn("known", F.col("doc_id")))
     linked = connected_components(found)
     large = cut.filter("pieces > 1")
     if large.isEmpty():
@@ -299,9 +334,23 @@ def _linked_members(documents: DataFrame, members: DataFrame, words: int, percen
     main = named.groupBy("group", "component").count().groupBy("group").agg(
         F.max_by("component", F.struct("count", "component")).alias("main")
     )
-    outside = named.join(main, "group").filter("component != main")
-    large_home = large.select("doc_id", task(F.pmod("spread", "pieces")))
-    return connected_components(found.union(compared(large_home.union(visits(outside)))))
+    sides = written(named.join(main, "group").withColumn("outside", F.col("component") != F.col("main")), "sides")
+    pieces = lambda side: F.ceil(F.sum(F.when(side, F.col("size")).otherwise(0)) / PIECE).cast("int")
+    cuts = sides.groupBy("group").agg(
+        pieces(F.col("outside")).alias("outer"), pieces(~F.col("outside")).alias("inner")
+    ).filter("outer > 0")
+    number = F.when(F.col("outside"), F.pmod("spread", "outer")).otherwise(F.col("outer") + F.pmod("spread", "inner"))
+    places = sides.join(cuts, "group").select(
+        "doc_id", F.xxhash64("group", number.cast("int")).alias("task"), F.col("component").alias("known")
+    )
+    # Every outer piece meets all pieces after it; there is an inner one at least.
+    meetings = (
+        cuts.select("group", "outer", "inner", F.explode(F.expr("sequence(0, outer - 1)")).alias("a"))
+        .select("group", "a", F.explode(F.expr("sequence(a + 1, outer + inner - 1)")).alias("b"))
+        .select("group", F.xxhash64("group", "a", "b").alias("meets"), F.explode(F.array("a", "b")).alias("piece"))
+        .select(F.xxhash64("group", "piece").alias("task"), "meets")
+    )
+    return connected_components(found.union(compared(places, meetings)))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,14 +55,17 @@ def changed_months(new_rows: DataFrame) -> list[dt.date]:
 
 
 def in_months(ts: str, months: list[dt.date]):
-    """Rows whose timestamp falls in one of ``months``; the outer range reaches the scan."""
-    first = dt.datetime.combine(months[0], dt.time())
+    """Rows whose timestamp falls in one of ``months``; the outer range reaches the scan.
+
+    The bounds are dates that Spark casts in the session's zone; times made in Python would be
+    read in the machine's.
+    """
     last = months[-1]
-    wanted = (F.col(ts) >= F.lit(first)) & month_start(ts).isin(months)
+    wanted = (F.col(ts) >= F.lit(months[0]).cast("timestamp")) & month_start(ts).isin(months)
     if last >= dt.date(dt.MAXYEAR, 12, 1):  # no later month to end before
         return wanted
-    after_last = dt.datetime(last.year + (last.month == 12), last.month % 12 + 1, 1)
-    return wanted & (F.col(ts) < F.lit(after_last))
+    after_last = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
+    return wanted & (F.col(ts) < F.lit(after_last).cast("timestamp"))
 
 
 def refresh_months(

@@ -1,9 +1,12 @@
 """The four table layers (staging, quarantine, curated, analysis) in Spark's catalog.
 
 Each layer is a database whose files live under one root folder shared by the cluster.
-Replaced tables are versioned: a new version is written as its own table, and a stable
+Replaced tables are versioned: a new version is written to its own folder, and a stable
 view is repointed to it only after the write succeeded, so a failed write leaves the
 previous version readable and readers never see a half-written table.
+
+A version's folder holds one subfolder per batch of rows. An append writes its own, so it never
+rewrites old rows, and a batch that is written again under its own name replaces only itself.
 """
 
 from __future__ import annotations
@@ -18,6 +21,10 @@ LAYERS = ("staging", "quarantine", "curated", "analysis")
 
 QUARANTINE_TABLE = "error_log"
 
+BATCH_COLUMN = "_lake_batch"  # names the subfolders of a version; no view shows it
+
+FOLDER_PROPERTY = "folder"  # the view's property that names the version it reads
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -73,51 +80,52 @@ class Lake:
         return True
 
     # writes ------------------------------------------------------------------------------
-    def replace(
-        self,
-        layer: str,
-        table: str,
-        df: DataFrame,
-        partition_by: list[str] | None = None,
-    ) -> str:
+    def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and repoint the stable view to it.
 
-        Returns the versioned table name. Until the write has committed, readers of the view
-        keep seeing the previous version.
+        Returns the version's folder. Until the write has committed, readers of the view keep
+        seeing the previous version.
         """
-        version = f"{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}"
-        versioned = f"{table}__v{version}"
-        writer = df.write.format("parquet").option(
-            "path", f"{self.location(layer, table)}/v={version}"
-        )
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(layer, versioned))
-        columns = ", ".join(_quote(c) for c in df.columns)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS "
-            f"SELECT {columns} FROM {self.name(layer, versioned)}"
-        )
-        return versioned
+        return self._write_version(layer, table, df, partition_by, "first")
+
+    def append(
+        self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None, batch: str | None = None
+    ) -> None:
+        """Add rows to the version that the view reads, creating the table on first use.
+
+        Rows written twice under one ``batch`` name count once, so a stream can repeat a batch
+        after a failure. Without a name every call adds its rows.
+        """
+        batch = batch or uuid.uuid4().hex
+        if self.exists(layer, table):
+            self._write_batch(df, self.published_folder(layer, table), partition_by, batch)
+        else:
+            self._write_version(layer, table, df, partition_by, batch)
+
+    def published_folder(self, layer: str, table: str) -> str:
+        """The folder of the version that readers of the table see now."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{FOLDER_PROPERTY}')")
+        return found.first()["value"]
 
     def publish(self, layer: str, view: str, sql: str) -> None:
         """Create or replace a view of a query, which every read of the view runs anew."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {sql}")
 
-    def append(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Append rows to the current version of a table, creating it on first use.
+    def _write_version(
+        self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None, batch: str
+    ) -> str:
+        version = f"{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}"
+        folder = f"{self.location(layer, table)}/v={version}"
+        self._write_batch(df, folder, partition_by, batch)
+        columns = ", ".join(_quote(c) for c in df.columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}') "
+            f"AS SELECT {columns} FROM parquet.{_quote(folder)}"
+        )
+        return folder
 
-        Old rows are never rewritten, and readers of the view see the new ones.
-        """
-        versions = [
-            t.name
-            for t in self.spark.catalog.listTables(_quote(self.database(layer)))
-            if t.name.startswith(f"{table.lower()}__v")
-        ]
-        if not versions:
-            self.replace(layer, table, df, partition_by)
-            return
-        writer = df.write.format("parquet").mode("append")
+    def _write_batch(self, df: DataFrame, folder: str, partition_by: list[str] | None, batch: str) -> None:
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(layer, max(versions)))
+        writer.parquet(f"{folder}/{BATCH_COLUMN}={batch}")

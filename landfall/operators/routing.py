@@ -94,6 +94,43 @@ def route_landed_files(lines: DataFrame, manifest: DataFrame, contracts: DataFra
     return route_paths(lines.select("file_path").distinct(), manifest, contracts).select(*ROUTE_COLUMNS)
 
 
+def route_nested_paths(paths: DataFrame, manifest: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Target table and contract of each distinct ``file_path``, at any folder depth.
+
+    A manifest entry fits a path that equals it, or that becomes equal when some whole folders
+    between ``data/`` and the file name are left out. Of several that fit, the one that keeps most
+    folders wins, then the lowest position. Columns are those of ``ROUTE_COLUMNS``.
+
+    Paths meet only the entries with their own file name.
+    """
+
+    def folders(path: str):
+        parts = F.split(path, "/", -1)
+        return F.slice(parts, 1, F.size(parts) - 1)
+
+    name = F.substring_index(F.col("file_path"), "/", -1)
+    entries = manifest.select(
+        "csv_path", "dataset", "table", "position",
+        F.substring_index("csv_path", "/", -1).alias("_name"), folders("csv_path").alias("_kept"),
+    )
+    # Folders of the entry found so far, in order, among those of the path.
+    found = F.aggregate(
+        folders("file_path"), F.lit(0), lambda n, folder: F.when(F.get("_kept", n) == folder, n + 1).otherwise(n)
+    )
+    nested = F.col("file_path").startswith("data/") & F.col("csv_path").startswith("data/")
+    fits = (F.col("file_path") == F.col("csv_path")) | (nested & (found == F.size("_kept")))
+    best = (
+        paths.select("file_path", name.alias("_name")).join(broadcast_if_bounded(entries), "_name").filter(fits)
+        .groupBy("file_path")
+        .agg(F.max_by(F.struct("dataset", "table"), F.struct(F.size("_kept"), -F.col("position"))).alias("_entry"))
+    )
+    names = F.broadcast(contract_names(contracts).withColumn("stem", F.col("contract")))
+    return (
+        paths.join(best, "file_path", "left").withColumn("stem", path_stem("file_path")).join(names, "stem", "left")
+        .select("file_path", "_entry.dataset", "_entry.table", F.isnotnull("_entry").alias("mapped"), "stem", "contract")
+    )
+
+
 def missing_entries(lines: DataFrame, manifest: DataFrame, contracts: DataFrame) -> DataFrame:
     """Manifest entries (one per csv_path, lowest position) that no landed path routes to.
 

@@ -241,14 +241,18 @@ def repeated_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def newest_transaction_rows(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
-    """Valid transaction rows of the newest version of every path."""
+def newest_rows(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame, table: str) -> DataFrame:
+    """Valid rows of the newest version of every path routed to ``table``, as ``load_lines`` types them."""
     heads = headers_of(lines, manifest, field_contracts).filter(
-        F.col("usable") & (F.col("table") == "transactions") & (F.col("contract") == "transactions")
+        F.col("usable") & (F.col("table") == table) & (F.col("contract") == table)
     )
     heads = heads.join(newest_versions(lines), ["file_path", "generation"])
     loaded = load_contracts(field_contracts)
-    return v.typed_rows(v.annotate(lines, heads, loaded), loaded["transactions"])
+    return v.typed_rows(v.annotate(lines, heads, loaded), loaded[table])
+
+
+def newest_transaction_rows(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
+    return newest_rows(lines, manifest, field_contracts, "transactions")
 
 
 def months_touched_by_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,19 +286,22 @@ def stage_and_quarantine(
     contracts: dict[str, Contract],
     run_ts: dt.datetime | None = None,
     allow_empty: bool = False,
+    batch: str | None = None,
 ) -> None:
     """Append the rejected lines to the quarantine log, then replace each target once.
 
     ``targets`` are the (dataset, table, contract) that the lines are routed to; a table that
-    several contracts feed takes the rows of all. A target without valid rows keeps its table.
+    several contracts feed takes the rows of all, with null for fields that a contract lacks. A
+    target without valid rows keeps its table. With ``batch``, valid rows are added to the targets
+    instead, and a batch that is loaded again under its name leaves log and targets as they are.
     """
     stamp = F.lit(run_ts) if run_ts is not None else F.current_timestamp()
     rejects = v.rejected_rows(annotated).select(
         "table", "error", "file_path", "raw_row", stamp.cast("timestamp").alias("ingestion_ts")
     )
-    append_rejects(lake, rejects)
+    append_rejects(lake, rejects, batch)
     by_table: dict[tuple[str, str], list[str]] = {}
-    for dataset, table, contract in sorted(targets):
+    for dataset, table, contract in sorted(targets, key=lambda t: (-len(contracts[t[2]].fields), t)):
         by_table.setdefault((dataset, table), []).append(contract)
     for (dataset, table), names in by_table.items():
         routed = annotated.filter((F.col("dataset") == dataset) & (F.col("table") == table))
@@ -302,9 +309,42 @@ def stage_and_quarantine(
         valid = parts[0]
         for part in parts[1:]:
             valid = valid.unionByName(part, allowMissingColumns=True)
-        if allow_empty or not valid.isEmpty():
-            lake.create_layer(dataset)
+        if not allow_empty and valid.isEmpty():
+            continue
+        lake.create_layer(dataset)
+        if batch is None:
             lake.replace(dataset, table, valid)
+        else:
+            lake.append(dataset, table, valid, batch=batch)
+
+
+def load_usable_files(
+    lake: Lake, lines: DataFrame, first_lines: DataFrame, routes: DataFrame, field_contracts: DataFrame, batch: str | None = None
+) -> DataFrame:
+    """Stage and quarantine the lines of all files that can be loaded; others are skipped.
+
+    ``first_lines`` are the first lines of the file versions to load, and ``routes`` says where
+    each path goes. A file that has no target or contract, or whose header names other fields, has
+    no row in the result: ``file_path``, ``generation``, ``contract``, ``data_lines``, ``valid_rows``
+    and ``rejected_rows``. ``batch`` is as for ``stage_and_quarantine``.
+    """
+    spark = lake.spark
+    work = fresh_dir(spark, "load")
+    contracts = load_contracts(field_contracts)
+    v.file_headers(first_lines, routes, contract_specs(field_contracts)).filter("mapped AND usable").write.parquet(
+        f"{work}/headers"
+    )
+    heads = spark.read.parquet(f"{work}/headers")
+    v.outcome_columns(v.annotate(lines, heads, contracts)).write.parquet(f"{work}/lines")
+    checked = spark.read.parquet(f"{work}/lines")
+    targets = heads.select("dataset", "table", "contract").distinct().collect()  # few: the manifest's
+    stage_and_quarantine(lake, checked, {tuple(t) for t in targets}, contracts, batch=batch)
+    counts = checked.groupBy("file_path", "generation").agg(F.count("*").alias("_lines"), F.count_if("valid").alias("_valid"))
+    data_lines, valid_rows = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("_lines", "_valid"))
+    return heads.join(counts, ["file_path", "generation"], "left").select(
+        "file_path", "generation", "contract", data_lines.alias("data_lines"), valid_rows.alias("valid_rows"),
+        (data_lines - valid_rows).alias("rejected_rows"),
+    )
 
 
 def ingest(
@@ -416,10 +456,13 @@ def ingest_changed_files(spark: SparkSession, tables_dir: str, changed_files: li
     return ingest(lake, lines, manifest, contracts, changed_files)
 
 
-def append_rejects(lake: Lake, rejects: DataFrame) -> None:
-    """Append rejects to the shared log; rows already there are never rewritten."""
+def append_rejects(lake: Lake, rejects: DataFrame, batch: str | None = None) -> None:
+    """Append rejects to the shared log; rows already there are never rewritten.
+
+    Rejects appended again under the same ``batch`` name count once.
+    """
     lake.create_layers()
-    lake.append("quarantine", QUARANTINE_TABLE, rejects.select(*QUARANTINE_COLUMNS))
+    lake.append("quarantine", QUARANTINE_TABLE, rejects.select(*QUARANTINE_COLUMNS), batch=batch)
 
 
 def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,11 +94,16 @@ class Lake:
         """Add rows to the version that the view reads, creating the table on first use.
 
         Rows written twice under one ``batch`` name count once, so a stream can repeat a batch
-        after a failure. Without a name every call adds its rows.
+        after a failure. Without a name every call adds its rows. Columns of the table that
+        ``df`` lacks are null.
         """
         batch = batch or uuid.uuid4().hex
         if self.exists(layer, table):
-            self._write_batch(df, self.published_folder(layer, table), partition_by, batch)
+            columns = self.read(layer, table).columns
+            if unknown := set(df.columns) - set(columns):
+                raise ValueError(f"{layer}.{table} has no columns {sorted(unknown)}")
+            held = self.read(layer, table).limit(0).unionByName(df, allowMissingColumns=True)
+            self._write_batch(held, self.published_folder(layer, table), partition_by, batch)
         else:
             self._write_version(layer, table, df, partition_by, batch)
 

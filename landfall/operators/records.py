@@ -47,31 +47,18 @@ def record_values(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(PAIR_PATTERN), 2), unquote_text)
 
 
-def check_records(rows: DataFrame, contracts: dict[str, Contract], record: str = "raw_row") -> DataFrame:
-    """Check the record text of each row against the contract named by its ``table``.
+def bound_records(records: DataFrame, contracts: dict[str, Contract]) -> DataFrame:
+    """Bind the fields of each record to its ``contract`` by name and check them.
 
-    Adds ``passes`` (null when the table has no contract) and ``error``: the failures in
-    contract field order, then names the contract does not declare, as ``name: reason``
-    joined by ``; `` (empty when the record passes). A text that is not a record fails as
-    ``record: unreadable``.
+    ``records`` has the arrays ``header`` and ``fields``, names and values in one order. Adds the
+    value of each contract slot and ``error``: the failures in contract field order, then names
+    that the contract does not declare, as ``name: reason`` joined by ``; `` (empty when the
+    record passes).
     """
     width = max((len(c.fields) for c in contracts.values()), default=0)
-    known = F.col("table").isin(*sorted(contracts)) if contracts else F.lit(False)
-    rows = rows.select(
-        "*",
-        F.when(known, F.col("table")).alias("contract"),
-        F.col(record).rlike(RECORD_PATTERN).alias("_readable"),
-        record_names(F.col(record)).alias("header"),
-        record_values(F.col(record)).alias("_values"),
-    )
-    rows = rows.select("*", *v.slot_positions(contracts)) if width else rows
-    rows = rows.select(
-        "*",
-        *[
-            F.nullif(F.get(F.col("_values"), F.col(v.slot_position(j))), F.lit("")).alias(v.slot_value(j))
-            for j in range(width)
-        ],
-    )
+    rows = records.select("*", *v.slot_positions(contracts))
+    values = [F.get(F.col("fields"), F.col(v.slot_position(j))) for j in range(width)]
+    rows = rows.select("*", *[F.nullif(c, F.lit("")).alias(v.slot_value(j)) for j, c in enumerate(values)])
     declared = F.lit(None).cast("array<string>")
     for name in sorted(contracts):
         names = F.array(*[F.lit(n) for n in contracts[name].names])
@@ -81,12 +68,29 @@ def check_records(rows: DataFrame, contracts: dict[str, Contract], record: str =
         lambda x: F.concat(x, F.lit(f": {UNDECLARED}")),
     )
     failures = [f for f in (v.slot_failure(contracts, j) for j in range(width)) if f is not None]
-    checks = F.concat_ws(v.ERROR_SEPARATOR, *failures, undeclared)
+    return rows.withColumn("error", F.concat_ws(v.ERROR_SEPARATOR, *failures, undeclared)).drop(
+        *[v.slot_position(j) for j in range(width)]
+    )
+
+
+def check_records(rows: DataFrame, contracts: dict[str, Contract], record: str = "raw_row") -> DataFrame:
+    """Check the record text of each row against the contract named by its ``table``.
+
+    Adds ``passes`` (null when the table has no contract) and ``error``, as ``bound_records``
+    gives it. A text that is not a record fails as ``record: unreadable``.
+    """
+    known = F.col("table").isin(*sorted(contracts)) if contracts else F.lit(False)
+    bound = bound_records(
+        rows.select(
+            "*",
+            F.when(known, F.col("table")).alias("contract"),
+            record_names(F.col(record)).alias("header"),
+            record_values(F.col(record)).alias("fields"),
+        ),
+        contracts,
+    )
     error = F.when(
         F.col("contract").isNotNull(),
-        F.when(F.col("_readable"), checks).otherwise(F.lit(f"record: {UNREADABLE}")),
+        F.when(F.col(record).rlike(RECORD_PATTERN), F.col("error")).otherwise(F.lit(f"record: {UNREADABLE}")),
     )
-    helpers = ["contract", "_readable", "header", "_values"]
-    helpers += [v.slot_position(j) for j in range(width)] + [v.slot_value(j) for j in range(width)]
-    checked = rows.withColumn("error", error).drop(*[c for c in helpers if c in rows.columns])
-    return checked.withColumn("passes", F.col("error") == F.lit(""))
+    return bound.select(*rows.columns, error.alias("error")).withColumn("passes", F.col("error") == F.lit(""))

@@ -23,7 +23,7 @@ QUARANTINE_TABLE = "error_log"
 
 BATCH_COLUMN = "_lake_batch"  # names the subfolders of a version; no view shows it
 
-FOLDER_PROPERTY = "folder"  # the view's property that names the version it reads
+VERSION_PROPERTY = "version"  # the view's property that names the version it reads
 
 
 def _quote(name: str) -> str:
@@ -109,8 +109,13 @@ class Lake:
 
     def published_folder(self, layer: str, table: str) -> str:
         """The folder of the version that readers of the table see now."""
-        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{FOLDER_PROPERTY}')")
-        return found.first()["value"]
+        # Only the version is kept: Spark hides property values in which it sees a secret or an
+        # address, and a folder's name may look like one.
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)} ('{VERSION_PROPERTY}')")
+        return self._folder(layer, table, found.first()["value"])
+
+    def _folder(self, layer: str, table: str, version: str) -> str:
+        return f"{self.location(layer, table)}/v={version}"
 
     def publish(self, layer: str, view: str, sql: str) -> None:
         """Create or replace a view of a query, which every read of the view runs anew."""
@@ -120,11 +125,11 @@ class Lake:
         self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None, batch: str
     ) -> str:
         version = f"{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}"
-        folder = f"{self.location(layer, table)}/v={version}"
+        folder = self._folder(layer, table, version)
         self._write_batch(df, folder, partition_by, batch)
         columns = ", ".join(_quote(c) for c in df.columns)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}') "
+            f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
             f"AS SELECT {columns} FROM parquet.{_quote(folder)}"
         )
         return folder

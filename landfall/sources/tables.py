@@ -2,6 +2,7 @@
 
 Tables:
   landed_lines         raw text of every landed object, one row per line
+  nested_lines         the same for objects in nested folders
   staged_customers     valid rows of earlier customer loads
   staged_transactions  valid rows of earlier transaction loads
   arrival_events       object notifications from the landing bucket
@@ -19,6 +20,7 @@ from landfall.session import use_utc
 
 TABLES = (
     "landed_lines",
+    "nested_lines",
     "staged_customers",
     "staged_transactions",
     "arrival_events",

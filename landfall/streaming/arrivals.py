@@ -1,103 +1,53 @@
 """Ingest each CSV object once, as its arrival notification streams in.
 
-Notifications are read as a stream and filtered to finalised CSV objects under data/ in the
-landing bucket. Each micro-batch collapses redeliveries to one (object, generation), drops
-versions an earlier batch already ingested, and loads the rest with the batch routing and
-validation. Every output of batch N is written to folders named for N and overwritten, so a
-replayed batch leaves the same rows; the checkpoint makes a restart take only new events.
+Notifications are filtered to finalised CSV objects under data/ in the landing bucket. One stream
+keeps the identity of every object version seen in its state and loads the new ones, with the
+routing and checks of the batch load: valid rows are added to the routed staging tables, rejects to
+the shared quarantine log. Another one keeps the time of each version's earliest notification,
+which may come late. Each batch is written under its own name, so one that is repeated after a stop
+leaves tables and log as they are.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import validation as v
-from landfall.operators.contracts import contract_specs, load_contracts
 from landfall.operators.routing import route_paths
+from landfall.plans.ingest import load_usable_files
 from landfall.plans.logs import LANDING_BUCKET, is_load_trigger
-from landfall.session import fresh_dir
+from landfall.session import fresh_dir, run_suffix
+from landfall.sources.lake import Lake
 from landfall.sources.tables import read_table
-from landfall.streaming.common import file_stream, run_until_drained
+from landfall.streaming.common import batch_name, current_groups, file_stream, keep_updates, run_until_drained
 
-LEDGER_COLUMNS = ("file_path", "generation", "first_event_ts", "valid_rows", "rejected_rows")
+VERSION = ["file_path", "generation"]
 
 
-def _earlier_ledger(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(ledger).filter(F.col("batch") < batch_id)
-    except AnalysisException:
-        return None
-
-
-def ingest_arrivals(work_dir: str, lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame):
-    """The foreachBatch function that loads the object versions of one micro-batch."""
-    contracts = load_contracts(field_contracts)
-    specs = contract_specs(field_contracts)
-    ledger = f"{work_dir}/ledger"
+def load_arrivals(lake: Lake, lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame, work_dir: str):
+    """The foreachBatch function that loads the new object versions of one micro-batch."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = batch.groupBy(F.col("name").alias("file_path"), "generation").agg(
-            F.min("event_ts").alias("first_event_ts")
-        )
-        earlier = _earlier_ledger(spark, ledger, batch_id)
-        if earlier is not None:
-            versions = versions.join(
-                earlier.select("file_path", "generation"), ["file_path", "generation"], "left_anti"
-            )
-        # The objects of one batch are a listing of arrived files, small enough for the driver.
-        arrived = versions.collect()
-        if not arrived:
+        name = batch_name(work_dir, batch_id)
+        path = f"{work_dir}/arrived/{name}"
+        batch.select(*VERSION).write.mode("overwrite").parquet(path)
+        arrived = lake.spark.read.parquet(path)
+        # Files that arrive together have similar paths, so their range spares most of the scan.
+        first, last = arrived.agg(F.min("file_path"), F.max("file_path")).first()
+        if first is None:
             return
-        versions = spark.createDataFrame(arrived, versions.schema)
-        paths = sorted({r["file_path"] for r in arrived})
-        listed = lines.filter(F.col("file_path").isin(paths)).join(
-            F.broadcast(versions.select("file_path", "generation")), ["file_path", "generation"]
-        )
-        routes = route_paths(versions.select("file_path").distinct(), manifest, field_contracts)
-        heads = v.file_headers(listed, routes, specs).filter(F.col("mapped") & F.col("usable"))
-        annotated = v.outcome_columns(v.annotate(listed, heads, contracts)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            v.rejected_rows(annotated).select(
-                "table", "error", "file_path", "raw_row",
-                F.current_timestamp().alias("ingestion_ts"),
-            ).write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}")
-            targets: dict[tuple[str, str], list[str]] = {}
-            for r in heads.select("dataset", "table", "contract").distinct().orderBy("contract").collect():
-                targets.setdefault((r["dataset"], r["table"]), []).append(r["contract"])
-            for (dataset, table), names in targets.items():
-                routed = annotated.filter((F.col("dataset") == dataset) & (F.col("table") == table))
-                rows = v.typed_rows(routed, contracts[names[0]])
-                for name in names[1:]:
-                    rows = rows.unionByName(v.typed_rows(routed, contracts[name]), allowMissingColumns=True)
-                rows.write.mode("overwrite").parquet(f"{work_dir}/{dataset}/{table}/batch={batch_id}")
-            counts = annotated.groupBy("file_path", "generation").agg(
-                F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("valid")).alias("_valid")
-            )
-            loaded = heads.select("file_path", "generation").join(counts, ["file_path", "generation"], "left")
-            result = versions.join(
-                loaded.select(
-                    "file_path", "generation",
-                    F.coalesce("_valid", F.lit(0)).cast("bigint").alias("valid_rows"),
-                    (F.coalesce("_lines", F.lit(0)) - F.coalesce("_valid", F.lit(0))).cast("bigint").alias("rejected_rows"),
-                ),
-                ["file_path", "generation"],
-                "left",
-            )
-            result.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
-        finally:
-            annotated.unpersist()
+        near = lines.filter(F.col("file_path").between(first, last))
+        routes = route_paths(arrived.select("file_path").distinct(), manifest, field_contracts)
+        heads = near.filter("line_no = 1").join(arrived, VERSION)
+        loaded = load_usable_files(lake, near, heads, routes, field_contracts, batch=name)
+        loaded.select(*VERSION, "valid_rows", "rejected_rows").write.mode("overwrite").parquet(f"{work_dir}/loaded/batch={batch_id}")
 
     return load
 
 
 def run_arrival_stream(
-    spark: SparkSession,
+    lake: Lake,
     events_folder: str,
     events_glob: str,
     lines: DataFrame,
@@ -106,28 +56,35 @@ def run_arrival_stream(
     work_dir: str,
     bucket: str = LANDING_BUCKET,
 ) -> DataFrame:
-    """Drain the notification stream; return the ledger of ingested object versions."""
+    """Load what has arrived since the last run with this ``work_dir``; returns all versions so far.
+
+    One row per object version: ``first_event_ts``, its earliest notification, and ``valid_rows``
+    and ``rejected_rows``, null for a file that was skipped.
+    """
+    spark = lake.spark
+    lake.create_layers()
     schema = spark.read.parquet(f"{events_folder}/{events_glob}").schema
-    events = file_stream(spark, events_folder, schema, events_glob, files_per_batch=1)
-    writer = (
-        events.filter(is_load_trigger(bucket))
-        .select("name", "generation", "event_ts")
-        .writeStream.foreachBatch(ingest_arrivals(work_dir, lines, manifest, field_contracts))
-    )
-    run_until_drained(writer, f"{work_dir}/checkpoint")
+
+    def arrivals() -> DataFrame:
+        events = file_stream(spark, events_folder, schema, events_glob, files_per_batch=1)
+        return events.filter(is_load_trigger(bucket)).select(F.col("name").alias("file_path"), "generation", "event_ts")
+
+    new = arrivals().dropDuplicates(VERSION).writeStream
+    run_until_drained(new.foreachBatch(load_arrivals(lake, lines, manifest, field_contracts, work_dir)), f"{work_dir}/checkpoint")
+    earliest = arrivals().groupBy(*VERSION).agg(F.min("event_ts").alias("first_event_ts")).writeStream.outputMode("update")
+    run_until_drained(earliest.foreachBatch(keep_updates(f"{work_dir}/seen")), f"{work_dir}/seen-checkpoint")
+    seen = current_groups(spark, f"{work_dir}/seen", VERSION, ["first_event_ts"])
     try:
-        return spark.read.parquet(f"{work_dir}/ledger").select(*LEDGER_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "file_path string, generation bigint, first_event_ts timestamp, valid_rows bigint, rejected_rows bigint"
-        )
+        loaded = spark.read.parquet(f"{work_dir}/loaded").drop("batch")
+    except AnalysisException:  # nothing that could be loaded has arrived
+        none = F.lit(None).cast("bigint")
+        return seen.select("*", none.alias("valid_rows"), none.alias("rejected_rows"))
+    return seen.join(loaded, VERSION, "left")
 
 
 def arrival_ingest_stream(spark: SparkSession, tables_dir: str, bucket: str = LANDING_BUCKET) -> DataFrame:
-    lines = read_table(spark, tables_dir, "landed_lines")
-    manifest = read_table(spark, tables_dir, "file_mappings")
-    contracts = read_table(spark, tables_dir, "field_contracts")
+    lines, manifest, contracts = (read_table(spark, tables_dir, n) for n in ("landed_lines", "file_mappings", "field_contracts"))
+    lake = Lake(spark, fresh_dir(spark, "arrivals-lake"), suffix=f"_{run_suffix()}")
     return run_arrival_stream(
-        spark, tables_dir, "arrival_events.parquet", lines, manifest, contracts,
-        fresh_dir(spark, "arrival-ingest"), bucket,
+        lake, tables_dir, "arrival_events.parquet", lines, manifest, contracts, fresh_dir(spark, "arrivals"), bucket
     )

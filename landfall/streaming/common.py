@@ -48,6 +48,11 @@ def current_groups(spark: SparkSession, updates_path: str, keys: Sequence[str],
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def batch_name(work_dir: str, batch_id: int) -> str:
+    """A name for one batch of the stream that keeps its state in ``work_dir``, the same when repeated."""
+    return f"{work_dir.rstrip('/').rsplit('/', 1)[-1]}-{batch_id}"
+
+
 def run_until_drained(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; a later run resumes from the checkpoint."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -52,3 +52,11 @@ def test_append_replace_append(spark):
     lake.replace("quarantine", "error_log", lake.read("quarantine", "error_log").distinct())
     lake.append("quarantine", "error_log", one)
     assert lake.read("quarantine", "error_log").count() == 2
+
+
+def test_appends_reach_tables_whose_names_look_like_secrets(spark):
+    lake = Lake(spark, fresh_dir(spark, "password-url"), suffix=f"_{run_suffix()}")
+    lake.create_layers()
+    for n in range(3):
+        lake.append("analysis", "hourly_tokens", spark.createDataFrame([(n,)], "n int"), batch=f"b{n % 2}")
+    assert sorted(r.n for r in lake.read("analysis", "hourly_tokens").collect()) == [1, 2]

@@ -21,7 +21,7 @@ from landfall.plans import ingest, quality, refresh
 from landfall.plans.reports import MONTHLY_SPEND_COLUMNS
 from landfall.session import fresh_dir, run_suffix
 from landfall.sources.lake import QUARANTINE_TABLE, Lake
-from landfall.streaming.arrivals import run_arrival_stream
+from landfall.streaming.arrivals import load_arrivals, run_arrival_stream
 from tests.landing_model import model
 from tests.test_streams_and_profiles import _is_space
 
@@ -233,28 +233,54 @@ def test_ingest_fails_before_writing_and_reruns_alike(spark, folder):
 
 
 def test_arrival_stream_ingests_each_version_once_across_a_restart(spark, folder):
-    events = pd.read_parquet(f"{folder}/arrival_events.parquet").sort_values("event_ts", kind="stable")
+    events = pd.read_parquet(f"{folder}/arrival_events.parquet").sort_values("event_ts", kind="stable", ascending=False)
     half = len(events) // 2
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    lines, manifest, contracts = ingest._landing(spark, folder)
-    work = fresh_dir(spark, "arrivals-test")
+    tables = ingest._landing(spark, folder)
+    lake, work = _lake(spark, "arrivals-test"), fresh_dir(spark, "arrivals-test")
+    # Late events come last, with earlier times than those already seen.
     events.iloc[:half].to_parquet(f"{source}/part-000.parquet", index=False)
-    run_arrival_stream(spark, source, "part-*.parquet", lines, manifest, contracts, work).count()
+    run_arrival_stream(lake, source, "part-*.parquet", *tables, work).count()
     # The second delivery repeats every event of the first, as an at-least-once bus may.
     events.iloc[half:].to_parquet(f"{source}/part-001.parquet", index=False)
     events.iloc[:half].to_parquet(f"{source}/part-002.parquet", index=False)
-    ledger = run_arrival_stream(spark, source, "part-*.parquet", lines, manifest, contracts, work)
-
-    once = fresh_dir(spark, "arrivals-once")
-    single = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    events.to_parquet(f"{single}/part-000.parquet", index=False)
-    whole = run_arrival_stream(spark, single, "part-*.parquet", lines, manifest, contracts, once)
-
-    def rows(df):
-        return sorted(tuple(r) for r in df.collect())
+    ledger = {(r["file_path"], r["generation"]): r for r in run_arrival_stream(lake, source, "part-*.parquet", *tables, work).collect()}
 
-    assert rows(ledger) == rows(whole)
-    keys = [(r["file_path"], r["generation"]) for r in ledger.collect()]
-    assert len(keys) == len(set(keys))
-    rejects = spark.read.parquet(f"{work}/quarantine").count() if os.path.exists(f"{work}/quarantine") else 0
-    assert rejects == sum(r["rejected_rows"] or 0 for r in ledger.collect())
+    wanted = events[
+        (events["event_type"] == "OBJECT_FINALIZE") & (events["bucket"] == "landing-a1")
+        & events["name"].str.startswith("data/") & events["name"].str.endswith(".csv")
+    ]
+    first = wanted.groupby(["name", "generation"])["event_ts"].min()
+    assert {k: pd.Timestamp(r["first_event_ts"], tz="UTC") for k, r in ledger.items()} == {
+        k: pd.Timestamp(t).tz_localize("UTC") if pd.Timestamp(t).tzinfo is None else pd.Timestamp(t) for k, t in first.items()
+    }
+    # Staging and the shared log hold each version's lines once, as a look at every line finds them.
+    expected, staged, rejected = model(folder), {}, {}
+    for (path, generation, _), row in expected.typed.items():
+        if (path, generation) in ledger and row["table"]:
+            staged[row["table"]] = staged.get(row["table"], 0) + 1
+    for path, generation, _ in expected.rejected:
+        if expected.routes[path]["mapped"]:
+            rejected[path, generation] = rejected.get((path, generation), 0) + 1
+    assert {t: lake.read("staging", t).count() for t in staged} == staged
+    assert lake.read("quarantine", QUARANTINE_TABLE).count() == sum(rejected.get(k, 0) for k in ledger)
+    for k, r in ledger.items():
+        usable = expected.headers.get(k, {}).get("usable") and expected.routes[k[0]]["mapped"]
+        assert r["rejected_rows"] == (rejected.get(k, 0) if usable else None), k
+
+
+def test_a_repeated_batch_of_arrivals_changes_nothing(spark, folder):
+    lines, manifest, contracts = ingest._landing(spark, folder)
+    lake = _lake(spark, "repeat-test")
+    load = load_arrivals(lake, lines, manifest, contracts, fresh_dir(spark, "repeat-test"))
+    arrived = lines.select("file_path", "generation").distinct()
+
+    def counts():
+        staged = spark.catalog.listTables(lake.database("staging"))
+        return {t.name: lake.read("staging", t.name).count() for t in staged} | {"log": lake.read("quarantine", QUARANTINE_TABLE).count()}
+
+    load(arrived, 0)
+    once = counts()
+    assert len(once) > 1 and once["log"]
+    load(arrived, 0)
+    assert counts() == once

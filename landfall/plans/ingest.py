@@ -7,10 +7,7 @@ each target staging table once with the union of its files' valid rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
@@ -37,6 +34,8 @@ from landfall.sources.tables import read_table
 
 QUARANTINE_COLUMNS = ("table", "error", "file_path", "raw_row", "ingestion_ts")
 
+MAX_NAMED_FILES = 5  # files that the error of a failed load names
+
 FILE_HEADER_COLUMNS = ("file_path", "generation", "header", "undeclared", "repeated", "missing", "usable")
 
 
@@ -284,8 +283,6 @@ def stage_and_quarantine(
     annotated: DataFrame,
     targets: set[tuple[str, str, str]],
     contracts: dict[str, Contract],
-    run_ts: dt.datetime | None = None,
-    allow_empty: bool = False,
     batch: str | None = None,
 ) -> None:
     """Append the rejected lines to the quarantine log, then replace each target once.
@@ -295,9 +292,8 @@ def stage_and_quarantine(
     target without valid rows keeps its table. With ``batch``, valid rows are added to the targets
     instead, and a batch that is loaded again under its name leaves log and targets as they are.
     """
-    stamp = F.lit(run_ts) if run_ts is not None else F.current_timestamp()
     rejects = v.rejected_rows(annotated).select(
-        "table", "error", "file_path", "raw_row", stamp.cast("timestamp").alias("ingestion_ts")
+        "table", "error", "file_path", "raw_row", F.current_timestamp().alias("ingestion_ts")
     )
     append_rejects(lake, rejects, batch)
     by_table: dict[tuple[str, str], list[str]] = {}
@@ -309,7 +305,7 @@ def stage_and_quarantine(
         valid = parts[0]
         for part in parts[1:]:
             valid = valid.unionByName(part, allowMissingColumns=True)
-        if not allow_empty and valid.isEmpty():
+        if valid.isEmpty():
             continue
         lake.create_layer(dataset)
         if batch is None:
@@ -347,93 +343,69 @@ def load_usable_files(
     )
 
 
+def _problem() -> Column:
+    """Why a file can't be loaded, from its route and header checks; null if it can."""
+    return (
+        F.when(~F.col("mapped"), "no manifest entry routes this file")
+        .when(F.col("contract").isNull(), F.format_string("no contract named '%s'", "stem"))
+        .when(F.col("generation").isNull(), "no landed lines")
+        .when(
+            ~F.col("usable"),
+            F.format_string(
+                "header has undeclared [%s] or repeated [%s] names",
+                F.array_join("undeclared", ", "), F.array_join("repeated", ", "),
+            ),
+        )
+    )
+
+
 def ingest(
     lake: Lake,
     lines: DataFrame,
     manifest: DataFrame,
     field_contracts: DataFrame,
-    changed_files: list[str],
-    run_ts: dt.datetime | None = None,
-    allow_empty: bool = False,
+    changed_files: DataFrame | list[str],
 ) -> DataFrame:
     """Load the newest version of each changed file into staging; rejects to quarantine.
 
-    Fails before any write when a path is unmapped, has no contract, has no landed lines, or
-    has a header with an undeclared or repeated name. Returns one row per path with its
-    route and line counts.
+    ``changed_files`` are paths, or a table of them with a column ``file_path``. Fails before any
+    write when a path is unmapped, has no contract, has no landed lines, or has a header with an
+    undeclared or repeated name; the error names the first such files. Returns one row per path
+    with its route and line counts. However many files there are, none of their names but those
+    in an error reach the driver.
     """
     spark = lines.sparkSession
-    paths = sorted(set(changed_files))
-    if not paths:
+    if isinstance(changed_files, list):
+        changed_files = spark.createDataFrame([(p,) for p in changed_files], "file_path string")
+    wanted = changed_files.select("file_path").distinct()
+    # Files that change together have similar paths, so their range spares most of the scan.
+    first, last = wanted.agg(F.min("file_path"), F.max("file_path")).first()
+    if first is None:
         raise IngestError("no changed files to load")
-    contracts = load_contracts(field_contracts)
-    listed = lines.filter(F.col("file_path").isin(paths))
-    wanted = spark.createDataFrame([(p,) for p in paths], "file_path string")
-    routes = route_paths(wanted, manifest, field_contracts)
-    heads = v.file_headers(listed, routes, contract_specs(field_contracts)).join(
-        F.broadcast(newest_versions(listed)), ["file_path", "generation"]
-    )
-    plan = {
-        r["file_path"]: r
-        for r in heads.select(
-            "file_path", "generation", "dataset", "table", "mapped", "contract", "usable",
-            "undeclared", "repeated",
-        ).collect()
-    }
-    route_rows = {r["file_path"]: r for r in routes.collect()}
-    for p in paths:
-        route = route_rows.get(p)
-        if route is None or not route["mapped"]:
-            raise IngestError(f"{p}: no manifest entry routes this file")
-        if route["contract"] is None:
-            raise IngestError(f"{p}: no contract named {route['stem']!r}")
-        if p not in plan:
-            raise IngestError(f"{p}: no landed lines")
-        if not plan[p]["usable"]:
-            raise IngestError(
-                f"{p}: header has undeclared {list(plan[p]['undeclared'])} "
-                f"or repeated {list(plan[p]['repeated'])} names"
-            )
-
-    annotated = v.outcome_columns(v.annotate(listed, heads, contracts)).persist(
-        StorageLevel.MEMORY_AND_DISK
+    near = lines.filter(F.col("file_path").between(first, last))
+    path = fresh_dir(spark, "routes")
+    route_paths(wanted, manifest, field_contracts).write.parquet(path)
+    routes = spark.read.parquet(path)
+    heads = near.filter("line_no = 1").join(newest_versions(near), ["file_path", "generation"])
+    checks = v.file_headers(heads, routes, contract_specs(field_contracts)).select(
+        "file_path", "generation", "usable", "undeclared", "repeated"
     )
-    try:
-        targets = {(r["dataset"], r["table"], r["contract"]) for r in plan.values()}
-        stage_and_quarantine(lake, annotated, targets, contracts, run_ts, allow_empty)
-        counts = {
-            (r["file_path"]): r
-            for r in annotated.groupBy("file_path").agg(
-                F.count(F.lit(1)).alias("data_lines"),
-                F.count_if(F.col("valid")).alias("valid_rows"),
-            ).collect()
-        }
-    finally:
-        annotated.unpersist()
-    summary = []
-    for p in paths:
-        c = counts.get(p)
-        data = c["data_lines"] if c else 0
-        good = c["valid_rows"] if c else 0
-        r = plan[p]
-        summary.append((p, r["generation"], r["dataset"], r["table"], data, good, data - good))
-    return spark.createDataFrame(
-        summary,
-        "file_path string, generation bigint, dataset string, table string, "
-        "data_lines bigint, valid_rows bigint, rejected_rows bigint",
+    problems = routes.join(checks, "file_path", "left").select("file_path", _problem().alias("problem"))
+    if bad := problems.dropna().orderBy("file_path").limit(MAX_NAMED_FILES).collect():
+        raise IngestError("; ".join(f"{r['file_path']}: {r['problem']}" for r in bad))
+    loaded = load_usable_files(lake, near, heads, routes, field_contracts)
+    return loaded.join(routes.select("file_path", "dataset", "table"), "file_path").select(
+        "file_path", "generation", "dataset", "table", "data_lines", "valid_rows", "rejected_rows"
     )
 
 
-def loadable_paths(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> list[str]:
-    """Paths whose newest version is mapped, has a contract and a usable header."""
-    heads = headers_of(lines, manifest, field_contracts).join(
-        newest_versions(lines), ["file_path", "generation"]
-    )
-    rows = heads.filter(F.col("mapped") & F.col("usable")).select("file_path").collect()
-    return sorted(r["file_path"] for r in rows)
+def loadable_paths(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
+    """``file_path`` of each path whose newest version is mapped, has a contract and a usable header."""
+    heads = headers_of(lines, manifest, field_contracts).join(newest_versions(lines), ["file_path", "generation"])
+    return heads.filter(F.col("mapped") & F.col("usable")).select("file_path")
 
 
-def newest_drops(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> list[str]:
+def newest_drops(lines: DataFrame, manifest: DataFrame, field_contracts: DataFrame) -> DataFrame:
     """Of the loadable paths that bring the same file to the same table, the one landed last.
 
     There is at most one for each manifest entry and contract, however many drops have landed.
@@ -444,10 +416,10 @@ def newest_drops(lines: DataFrame, manifest: DataFrame, field_contracts: DataFra
         .groupBy("dataset", "table", "stem")
         .agg(F.max(F.struct("generation", "file_path")).alias("_last"))
     )
-    return sorted(r["file_path"] for r in newest.select("_last.file_path").collect())
+    return newest.select("_last.file_path")
 
 
-def ingest_changed_files(spark: SparkSession, tables_dir: str, changed_files: list[str] | None = None) -> DataFrame:
+def ingest_changed_files(spark: SparkSession, tables_dir: str, changed_files: DataFrame | list[str] | None = None) -> DataFrame:
     """Load changed files into a new lake; by default every loadable landed path."""
     lines, manifest, contracts = _landing(spark, tables_dir)
     if changed_files is None:

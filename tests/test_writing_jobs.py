@@ -206,12 +206,12 @@ def test_refresh_equals_a_full_recompute_and_keeps_other_months(spark, folder):
 
 def test_ingest_fails_before_writing_and_reruns_alike(spark, folder):
     lines, manifest, contracts = ingest._landing(spark, folder)
-    paths = ingest.loadable_paths(lines, manifest, contracts)
+    paths = [r["file_path"] for r in ingest.loadable_paths(lines, manifest, contracts).collect()]
     routes = ingest.route_landed_files_job(spark, folder).collect()
     unmapped = [r["file_path"] for r in routes if not r["mapped"]]
     lake = Lake(spark, fresh_dir(spark, "ingest-test"), suffix=f"_{run_suffix()}")
     if unmapped:
-        with pytest.raises(ingest.IngestError):
+        with pytest.raises(ingest.IngestError, match="no manifest entry"):
             ingest.ingest(lake, lines, manifest, contracts, paths + unmapped[:1])
         assert not os.path.exists(lake.root)
     with pytest.raises(ingest.IngestError):

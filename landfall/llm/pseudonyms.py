@@ -10,13 +10,16 @@ Everything is built from column expressions; only texts that can hold such data
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.common import read_corpus
 
 ROUNDS = 8  # even, so that the halves end in their own places
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}+)++"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])"
 PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
@@ -110,37 +113,67 @@ def permuted_cards(value: Column, key: str) -> Column:
     left to right, the longest one at each group counts.
     """
     digits = lambda x: F.regexp_replace(x, "[^0-9]", "")
-    mark = lambda x: F.regexp_extract(x, "^[ -]?", 0)
 
-    def next_groups(groups: Column, done: Column, i: Column) -> Column:
+    def some(groups: Column, first: Column, n: Column) -> Column:
+        """``n`` groups from place ``first`` on; slice() would go through all of them each time."""
+        return F.transform(F.sequence(F.lit(0), n), lambda j: F.when(j < n, F.get(groups, first - 1 + j)))
+
+    def text(groups: Column, first: Column, n: Column) -> Column:
+        return F.array_join(some(groups, first, n), "")
+
+    def look(groups: Column, done: Column, i: Column) -> Column:
+        most = F.least(F.size(groups) - i + 1, F.lit(19))
         runs = F.transform(
-            F.sequence(F.least(F.size(groups) - i + 1, F.lit(19)), F.lit(1), F.lit(-1)),
-            lambda n: F.struct(F.array_join(F.slice(groups, i, n), "").alias("text"), n.alias("n")),
-        )
-        fits = F.filter(runs, lambda r: F.length(digits(r["text"])).between(13, 19))
-        cards = F.slice(F.filter(fits, lambda r: _check_sum(digits(r["text"])) == 0), 1, 1)
-        moved = F.transform(
-            cards,
+            F.array(some(groups, i, most)),
+            lambda near: F.transform(
+                F.sequence(most, F.lit(1), F.lit(-1)),
+                lambda n: F.struct(digits(F.array_join(F.slice(near, 1, n), "")).alias("digits"), n.alias("n")),
+            ),
+        )[0]
+        fits = F.filter(runs, lambda r: F.length(r["digits"]).between(13, 19))
+        found = F.transform(
+            F.slice(F.filter(fits, lambda r: _check_sum(r["digits"]) == 0), 1, 1),
             lambda r: F.struct(
-                F.concat(
-                    done["text"], mark(r["text"]),
-                    permuted_card(F.substring(r["text"], F.length(mark(r["text"])) + 1, F.length(r["text"])), key),
-                ).alias("text"),
                 (i + r["n"]).alias("next"),
+                F.concat(done["cards"], i.cast("string"), F.lit(":"), r["n"].cast("string"), F.lit(",")).alias("cards"),
             ),
         )
-        same = F.struct(F.concat(done["text"], F.element_at(groups, i)).alias("text"), (i + 1).alias("next"))
-        return F.coalesce(F.get(moved, F.lit(0)), same)
+        return F.coalesce(F.get(found, F.lit(0)), F.struct((i + 1).alias("next"), done["cards"].alias("cards")))
+
+    def replaced(found: Column) -> Column:
+        groups, cards = found["groups"], found["cards"]
+        end = lambda k: F.coalesce(F.get(cards, k)["at"] + F.get(cards, k)["n"], F.lit(1))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        def with_gap(card: Column, k: Column) -> Column:
+            number = text(groups, card["at"], card["n"])
+            mark = F.regexp_extract(number, "^[ -]?", 0)
+            moved = permuted_card(F.substring(number, F.length(mark) + 1, F.length(number)), key)
+            return F.concat(text(groups, end(k - 1), card["at"] - end(k - 1)), mark, moved)
+
+        last = end(F.size(cards) - 1)
+        return F.concat(F.array_join(F.transform(cards, with_gap), ""), text(groups, last, F.size(groups) - last + 1))
+
+    def places(cards: Column) -> Column:
+        """``at`` and ``n`` of each card; they are gathered as text, which grows faster than an array."""
+        pairs = F.regexp_extract_all(cards, F.lit("[0-9]+:[0-9]+"), F.lit(0))
+        part = lambda pair, count: F.substring_index(pair, ":", count).cast("int")
+        return F.transform(pairs, lambda pair: F.struct(part(pair, 1).alias("at"), part(pair, -1).alias("n")))
+
+    start = F.struct(F.lit(1).alias("next"), F.lit("").alias("cards"))
     groups = F.array(F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0)))
-    return F.transform(
+    found = F.transform(
         groups,
-        lambda g: F.aggregate(
-            F.sequence(F.lit(1), F.size(g)), start,
-            lambda done, i: F.when(i < done["next"], done).otherwise(next_groups(g, done, i)),
-        )["text"],
-    )[0]
+        lambda g: F.struct(
+            g.alias("groups"),
+            places(
+                F.aggregate(
+                    F.sequence(F.lit(1), F.size(g)), start,
+                    lambda done, i: F.when(i < done["next"], done).otherwise(look(g, done, i)),
+                )["cards"]
+            ).alias("cards"),
+        ),
+    )
+    return F.transform(found, replaced)[0]
 
 
 def permuted_address(value: Column, key: str) -> Column:
@@ -202,6 +235,11 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     return documents.withColumn(text_col, F.when(holds, whole).otherwise(text))
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+def secret_key() -> str:
+    """The key in ``PSEUDONYM_KEY``, or a new random one, whose pseudonyms nobody can undo or repeat."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
-    return pseudonymise(read_corpus(spark, tables_dir, "documents"), key)
+    return pseudonymise(read_corpus(spark, tables_dir, "documents"), secret_key())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.llm.common import written
 from landfall.llm.components import connected_components
 
-TAG = r"(?is)<{}\b[^>]{{0,2000}}>"
+TAG = r"(?i)<{}\b[^>]*+>"
 
 
 def _after_scheme(url: Column) -> Column:
@@ -34,28 +34,62 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def _resolved(link: Column, base: Column) -> Column:
+    """The whole address that ``link`` means on the page at ``base``; null for mail and the like."""
+    scheme = F.regexp_extract(base, r"^[^/?#]*:", 0)
+    site = F.regexp_extract(base, r"^[^/?#]*//[^/?#]*", 0)
+    page = F.regexp_extract(base, r"^[^?#]*", 0)
+    folder = F.concat(site, F.coalesce(F.nullif(F.regexp_extract(path_of(base), r"^.*/", 0), F.lit("")), F.lit("/")))
+    whole = (
+        F.when(link.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), F.when(F.instr(link, "://") > 0, link))
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(page, link))
+        .otherwise(F.concat(folder, link))
+    )
+    return F.when(link.rlike("^[^#]"), F.regexp_replace(whole, "#.*$", ""))
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path taken."""
+    site = F.regexp_extract(url, r"^[^/?#]*//[^/?#]*", 0)
+    steps = F.split(path_of(url), "/", -1)
+    last = F.element_at(steps, -1).isin(".", "..")
+
+    def step(done: Column, name: Column) -> Column:
+        back = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(name == ".", done).when(name == "..", back).otherwise(F.concat(done, F.array(name)))
+
+    taken = F.aggregate(steps, F.array().cast("array<string>"), step)
+    path = F.concat(F.array_join(taken, "/"), F.when(last, "/").otherwise(""))
+    rest = F.regexp_extract(url, r"\?.*$", 0)
+    return F.when(path_of(url).rlike(r"/\.\.?(/|$)"), F.concat(site, path, rest)).otherwise(url)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url`` and ``alias`` for each canonical link and each immediate redirect in ``html``.
 
-    Only whole addresses and those that start with a slash are followed.
+    Addresses are read as a browser does: relative to the page's own, without a fragment. Pages
+    without a whole address have no links.
     """
     tags = F.concat(
         F.regexp_extract_all("html", F.lit(TAG.format("link")), F.lit(0)),
         F.regexp_extract_all("html", F.lit(TAG.format("meta")), F.lit(0)),
     )
     tag = F.col("tag")
-    href = F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(tag, r"""(?i)\burl\s*=\s*([^"'\s>]+)""", 1)
+    href = F.regexp_extract(tag, r"""(?i)\bhref\s*=\s*["']?\s*([^"'\s>]++)""", 1)
+    refresh = F.regexp_extract(tag, r"""(?i)\burl\s*=\s*["']?\s*([^"'\s>]++)""", 1)
     to = (
-        F.when(tag.rlike(r"""(?i)\brel\s*=\s*["']?canonical\b"""), href)
-        .when(tag.rlike(r"""(?i)\bhttp-equiv\s*=\s*["']?refresh\b"""), refresh)
+        F.when(tag.rlike(r"""(?i)\brel\s*=\s*["']?\s*canonical\b"""), href)
+        .when(tag.rlike(r"""(?i)\bhttp-equiv\s*=\s*["']?\s*refresh\b"""), refresh)
         .otherwise("")
     )
-    site = F.regexp_extract("url", r"^[^/?#]*//[^/?#]*", 0)
-    found = pages.select("url", F.explode(tags).alias("tag")).select("url", to.alias("to"))
-    return found.select(
-        "url", F.when(F.col("to").startswith("/"), F.concat(site, "to")).otherwise(F.col("to")).alias("alias")
-    ).filter("url is not null and instr(alias, '://') > 0")
+    found = pages.filter("instr(url, '://') > 0").select("url", F.explode(tags).alias("tag"))
+    found = found.select("url", F.replace(to, F.lit("&amp;"), F.lit("&")).alias("to"))
+    return (
+        found.select("url", _resolved(F.col("to"), F.col("url")).alias("alias")).dropna()
+        .select("url", _without_dots(F.col("alias")).alias("alias"))
+    )
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from urllib.parse import urldefrag, urljoin
+
 from landfall.llm.url_rules import judge_pages, page_links
 
 RULES = [("org", "/", "allow"), ("bad.org", "/x", "block"), ("bad.org", "/x/ok", "allow"), ("net", "/", "block"), ("net", "/", "allow")]
@@ -36,7 +40,43 @@ def test_links_in_pages(spark):
     rows = [
         ("http://a/b?c", '<LINK href="/p" rel="canonical"><link rel=stylesheet href=http://z/>'),
         ("http://a/c", "<meta http-equiv='refresh' content='0; url=http://d/e'>"),
-        ("http://a/d", None), (None, '<link rel="canonical" href="http://q/">'), ("http://a/e", "<link rel=canonical href=relative>"),
+        ("http://a/d", None), (None, '<link rel="canonical" href="http://q/">'), ("no address", "<link rel=canonical href=relative>"),
+        ("http://a/f", f"<link data-x='{'y' * 5000}' rel=canonical href=//z/p?a=1&amp;b=2#top>"),
+        ("http://a/g", """<meta http-equiv="refresh" content="0; URL='mailto:x@y'"><link rel=canonical href='#top'>"""),
     ]
     got = {tuple(r) for r in page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
-    assert got == {("http://a/b?c", "http://a/p"), ("http://a/c", "http://d/e")}
+    assert got == {("http://a/b?c", "http://a/p"), ("http://a/c", "http://d/e"), ("http://a/f", "http://z/p?a=1&b=2")}
+
+
+def test_links_are_resolved_as_in_a_browser(spark):
+    rng = random.Random(1)
+    bases = ["http://a.org", "https://a.org/", "http://a.org/b/c.html?q=/x/", "http://a.org/b/c/d/#f"]
+    links = ["x.html", "/x", "//b.org/y", "?p=1", "./x", "../x/", "../../../x?a=b", "x/./y/../z", "..", "http://c.org/d", "x#y", "x?u=/a/../b"]
+    rows = [(base, link) for base in bases for link in links]
+    rng.shuffle(rows)
+    html = lambda link: rng.choice(['<link rel="canonical" href="{}">', "<meta http-equiv=refresh content=\"0;url='{}'\">"]).format(link)
+    got = page_links(spark.createDataFrame([(b, html(link)) for b, link in rows], "url string, html string")).collect()
+    assert Counter(map(tuple, got)) == Counter((b, urldefrag(urljoin(b, link)).url) for b, link in rows)
+
+
+def test_blocks_reach_aliases_as_in_a_search(spark):
+    rng = random.Random(9)
+    urls = [f"http://h{i % 40}.org/{i}" for i in range(160)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(110)]
+    rules = [(f"h{i}.org", "/", rng.choice(["allow", "block"])) for i in range(0, 40, 5)]
+    own = {u: next((v for h, _, v in rules if f"//{h}/" in u), None) for u in urls}
+    near = {u: {b for a, b in links if a == u} | {a for a, b in links if b == u} for u in urls}
+
+    def reached(start):
+        seen, todo = {start}, [start]
+        while todo:
+            new = near[todo.pop()] - seen
+            seen |= new
+            todo += new
+        return seen
+
+    want = {u: own[u] or ("block" if any(own[x] == "block" for x in reached(u)) else "allow") for u in urls}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    tables = [spark.createDataFrame(rules, "host string, path string, verdict string"), spark.createDataFrame(links, "a string, b string")]
+    got = {urls[r.page_id]: r.verdict for r in judge_pages(pages, *tables).collect()}
+    assert got == want and set(want.values()) == {"allow", "block"}

@@ -2,16 +2,17 @@
 
 A document's rate says how often the mix repeats it. Of all rates that meet each source's
 target, the balanced ones stay closest to equal use of every document: they have the form
-exp(a + b * size) with two multipliers a source, one for its words and one for its documents,
-so that a source keeps its usual text length. Newton steps on the convex dual find the
+exp(b * size) with one multiplier a source. Newton steps on the convex dual find the
 multipliers; each step sums the documents by source in one pass. Rates then become copies.
 """
 
 from __future__ import annotations
 
+from math import log
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.common import WORD, read_corpus, written
@@ -19,6 +20,7 @@ from landfall.operators.ranking import with_rank
 
 MOST_COPIES = 3
 GROUP_ROWS = 2_000  # documents whose copies are rounded together
+MOST_STEPS = 60
 TOLERANCE = 1e-6
 
 
@@ -46,54 +48,56 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 
 
 def _balanced(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``targets`` with multipliers ``a`` and ``b`` of each source's rates.
+    """``targets`` with the multiplier ``b`` and ``mean`` size of each source.
 
-    The rate of a document of x times its source's mean size is exp(a + b * x), at most
-    ``MOST_COPIES``. Sizes are counted first, so a step reads one row per source and size.
+    The rate of a document of x times its source's mean size is exp(b * x), at most
+    ``MOST_COPIES``. Each step starts from where the last one came and stays between bounds that
+    are known to enclose the solution. Sizes are counted first, so a step reads one row per source
+    and size.
     """
     counts = written(sizes.filter("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
-    mean = counts.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
+    about = counts.groupBy("source").agg(
+        (F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"), F.min("size").alias("least")
+    )
     same = lambda left, right: left["source"].eqNullSafe(right["source"])
-    share = F.try_divide("target", "source_size")
-    state = targets.join(mean, same(targets, mean), "left").select(
-        targets["*"], "mean", F.log(share).alias("a"), F.lit(0.0).alias("b")
+    share, least = F.col("target") / F.col("source_size"), F.col("least") / F.col("mean")
+    state = targets.join(about, same(targets, about)).select(
+        targets["*"], "mean",
+        (F.least(F.log(share), F.lit(0.0)) / least).alias("low"),
+        (F.lit(log(MOST_COPIES)) / least).alias("high"),
     )
-    for _ in range(50):
-        state = written(state, "multipliers")
+    all_of_it = F.col("target") >= F.col("source_size") * (MOST_COPIES - TOLERANCE)
+    state = state.withColumn("b", F.when(all_of_it, F.col("high")).otherwise(0.0)).withColumn("off", F.lit(None).cast("double"))
+    columns, b = state.columns, F.col("b")
+    for _ in range(MOST_STEPS):
         x = F.col("size") / F.col("mean")
-        rate = F.exp(F.col("a") + F.col("b") * x)
-        free = F.when(rate < MOST_COPIES, F.col("n") * rate).otherwise(0.0)
-        used = F.col("n") * F.least(rate, F.lit(float(MOST_COPIES)))
-        sums = (
-            counts.join(state, same(counts, state))
-            .groupBy(state["source"])
-            .agg(
-                F.sum(used - F.col("n") * share).alias("g0"),
-                F.sum((used - F.col("n") * share) * x).alias("g1"),
-                *(F.sum(free * x**k).alias(f"h{k}") for k in range(3)),
-                F.sum("n").alias("n"),
-            )
+        rate, words = _rate(b, x), F.col("n") * F.col("size")
+        sums = counts.join(state, same(counts, state)).groupBy(*[state[c] for c in columns]).agg(
+            F.sum(words * rate).alias("used"),
+            F.sum(F.when(rate < MOST_COPIES, words * rate * x).otherwise(0.0)).alias("slope"),
         )
-        det = F.col("h0") * F.col("h2") - F.col("h1") ** 2
-        solvable = det > 1e-9 * F.col("h0") * F.col("h2")
-        off = F.greatest(F.abs("g0"), F.abs("g1")) / F.col("n")
-        steps = sums.select(
-            F.col("source"),
-            off.alias("off"),
-            F.when(solvable, F.try_divide(F.col("h2") * F.col("g0") - F.col("h1") * F.col("g1"), det))
-            .otherwise(F.coalesce(F.try_divide("g0", "h0"), F.lit(0.0))).alias("da"),
-            F.when(solvable, F.try_divide(F.col("h0") * F.col("g1") - F.col("h1") * F.col("g0"), det)).otherwise(0.0).alias("db"),
+        over = F.log(F.col("used") / F.col("target"))
+        low, high = F.when(over < 0, b).otherwise(F.col("low")), F.when(over > 0, b).otherwise(F.col("high"))
+        newton = b - over * F.try_divide("used", "slope")
+        after = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        near = F.abs(over) < TOLERANCE
+        state = written(
+            sums.select(
+                *targets.columns, "mean", low.alias("low"), high.alias("high"),
+                F.when(near, b).otherwise(after).alias("b"), F.abs(over).alias("off"),
+            ),
+            "multipliers",
         )
-        steps = written(steps, "steps")
-        if (steps.agg(F.max("off")).first()[0] or 0) < TOLERANCE:
+        if (state.agg(F.max("off")).first()[0] or 0) < TOLERANCE:
             break
-        state = state.join(steps, same(state, steps), "left").select(
-            *(state[c] for c in targets.columns), "mean",
-            (F.col("a") - F.coalesce("da", F.lit(0.0))).alias("a"), (F.col("b") - F.coalesce("db", F.lit(0.0))).alias("b"),
-        )
     return state
 
 
+def _rate(b: Column, x: Column) -> Column:
+    """exp(b * x), but no more than ``MOST_COPIES``."""
+    return F.exp(F.least(b * x, F.lit(log(MOST_COPIES))))
+
+
 def _copies(rows: pd.DataFrame) -> pd.DataFrame:
     """Round rates to copies, largest documents first, passing on what rounding leaves."""
     rows = rows.sort_values(["size", "doc_id"], ascending=[False, True])
@@ -117,9 +121,11 @@ def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     equal copies.
     """
     state = _balanced(sizes, targets)
-    rate = F.least(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")), F.lit(float(MOST_COPIES)))
+    rate = F.when(F.col("size") > 0, _rate(F.col("b"), F.col("size") / F.col("mean")))
     spread = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / GROUP_ROWS))
-    rows = sizes.join(state, sizes["source"].eqNullSafe(state["source"])).select(
+    of_source = targets.join(state.select("source", "mean", "b"), targets["source"].eqNullSafe(state["source"]), "left")
+    of_source = of_source.select(targets["*"], "mean", "b")
+    rows = sizes.join(of_source, sizes["source"].eqNullSafe(of_source["source"])).select(
         "doc_id", sizes["source"], "size", "source_size", "target",
         F.coalesce(rate, F.lit(0.0)).alias("rate"), spread.alias("part"),
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import pytest
 
-from landfall.llm.mixing import mix_sources, source_targets, word_counts
+from landfall.llm.mixing import _balanced, mix_sources, source_targets, word_counts
 
 
 def plain_targets(totals):
@@ -51,6 +52,26 @@ def test_mix_meets_its_targets(spark):
     assert sorted(again) == sorted(mix)
 
 
+def test_rates_agree_with_a_direct_solver(spark):
+    rng = random.Random(6)
+    texts = {s: [int(rng.lognormvariate(3, 1)) + 1 for _ in range(n)] for s, n in (("a", 400), ("b", 90), (None, 9), ("one", 1))}
+    share = {"a": 0.3, "b": 1.9, None: 3.0, "one": 1.0}
+    sizes = spark.createDataFrame([(s, x) for s, all_of in texts.items() for x in all_of], "source string, size long")
+    rows = [(s, len(t), sum(t), share[s] * sum(t)) for s, t in texts.items()]
+    targets = spark.createDataFrame(rows, "source string, docs long, source_size long, target double")
+    got = {r.source: r.b / r.mean for r in _balanced(sizes, targets).collect()}
+    used = lambda s, b: sum(x * min(3.0, math.exp(min(b * x, 9))) for x in texts[s])
+    for s, (_, _, total, target) in zip(texts, rows):
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if used(s, middle) < target * (1 - 1e-12) else (low, middle)
+        assert used(s, got[s]) == pytest.approx(target, rel=1e-5)
+        if share[s] < 3:
+            assert got[s] == pytest.approx(high, rel=1e-3, abs=1e-6)
+    assert got["a"] < 0 < got["b"]
+
+
 def test_no_documents(spark):
     sizes = word_counts(spark.createDataFrame([], "doc_id long, text string, source string"))
     assert mix_sources(sizes, source_targets(sizes)).count() == 0

@@ -61,7 +61,8 @@ def document_blocks(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text) as rows of ``block`` long and ``packed`` binary.
 
     Blocks are numbered in the order of their documents' ids. One block may come in several
-    rows, each with other documents. A null text is packed as an empty one.
+    rows, each with other documents. A null text is packed as an empty one; rows without an id
+    are left out.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,7 @@ def document_blocks(documents: DataFrame) -> DataFrame:
             packed = [pack(rows.filter(pa.array(keys == key))) for key in found]
             yield pa.record_batch({"block": found, "packed": pa.array(packed, pa.binary())})
 
-    texts = documents.select(
+    texts = documents.dropna(subset=["doc_id"]).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
     return texts.mapInArrow(blocks, "block long, packed binary")

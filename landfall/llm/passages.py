@@ -152,8 +152,8 @@ def _earlier(sent):
 def cut_repeated_passages(documents: DataFrame, length: int = 13) -> DataFrame:
     """Remove every word covered by a window that also starts in an earlier document.
 
-    ``documents`` needs ``doc_id`` (unique, not null) and ``text``; earlier means a smaller
-    id. A window is ``length`` consecutive words of one document, whatever white space lies
+    ``documents`` needs ``doc_id`` (unique; rows without one are left out) and ``text``; earlier
+    means a smaller id. A window is ``length`` consecutive words of one document, whatever white space lies
     between them. Windows are judged on the input, not on what is left of it. Returns
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (binary: the kept words joined by one
     space). A null or empty text gives zeros and empty bytes; a text that repeats a passage

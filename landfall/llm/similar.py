@@ -165,7 +165,7 @@ def links(
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar shingle sets, directly or through other documents.
 
-    ``documents`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
+    ``documents`` needs ``doc_id`` (rows without one are left out) and ``text``; other columns are ignored.
     A set holds a text's distinct runs of ``words`` words with A-Z lower-cased, or the whole
     text if it has fewer words. Two documents link when their sets share ``percent`` percent of
     their union or more. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest

@@ -75,7 +75,7 @@ def _joined_pieces(ids: bytes | None, pieces: list[str]) -> str:
 def encode(documents: DataFrame, definition: str, with_text: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of each document.
 
-    ``documents`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
+    ``documents`` needs ``doc_id`` (rows without one are left out) and ``text``; other columns are ignored.
     The ids are those of the tokenizer without added special tokens, truncation or padding; a
     null or empty text has none. The tokenizer's own special tokens count when a text spells
     them out, as the library does by default. ``with_text`` adds ``text``, decoded from the ids

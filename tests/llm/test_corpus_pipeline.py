@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_group, mix, run
 
 
 def test_stages(spark, data_root):
@@ -20,6 +20,18 @@ def test_stages(spark, data_root):
     assert tokens.filter("n_tokens = 0").count() == docs.filter("trim(text) = ''").count()
 
 
+def test_odd_rows_of_the_middle_stages(spark, data_root):
+    # Made-up documents: a repeated id, none, and columns named like those that the stages use.
+    text = lambda n: " ".join(f"w{n}x{i}" for i in range(40))
+    rows = [(1, text(1), "a", 7, "x"), (1, text(1), "a", 7, "x"), (1, text(5), "a", 7, "x"), (2, text(2), None, 8, "y"), (None, text(3), "a", 9, "z"), (4, None, "a", 1, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, copy string")
+    kept = keep_one_of_each_group(spark, docs, data_root)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+    mixed = mix(spark, kept, data_root)
+    assert mixed.columns == docs.columns
+    assert {(r.doc_id, r.copies, r.copy) for r in mixed.collect()} <= {(1, 7, "x"), (2, 8, "y")}
+
+
 def test_run(spark, data_root):
     assert run(spark, f"{data_root}/sf0.001").count() > 0
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.common import read_corpus, written
 from landfall.llm.mixing import mix_sources, source_targets, word_counts
-from landfall.llm.pseudonyms import pseudonymise
+from landfall.llm.pseudonyms import pseudonymise, secret_key
 from landfall.llm.quality import fit_on, held_out, of_quality, with_features
 from landfall.llm.similar import similar_groups
 from landfall.llm.tokens import encode, read_tokenizer
@@ -26,23 +26,32 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word runs, the one with the least id."""
-    others = similar_groups(docs, words=5, percent=80).filter("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share four fifths of their five-word runs, the one with the least id.
+
+    Of several rows with one id, one stays. Rows without an id are left out.
+    """
+    others = similar_groups(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id")
+    kept = docs.dropna(subset=["doc_id"]).join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = written(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(one_each).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The same documents with pseudonyms in place of personal data."""
-    replaced = pseudonymise(docs, key=os.environ.get("PSEUDONYM_KEY", "corpus"))
+    replaced = pseudonymise(docs, key=secret_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as its source's target asks for; some not at all."""
+    """Each document as often as its source's target asks for; some not at all.
+
+    Ids are unique here, as the stage for near duplicates leaves them.
+    """
     sizes = written(word_counts(docs), "words")
     copies = mix_sources(sizes, source_targets(sizes)).filter("copies > 0").select("doc_id", "copies")
-    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("copy", times).select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(copies, "doc_id").select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -372,3 +372,21 @@ def monthly_retention(transactions: DataFrame) -> DataFrame:
         )
     )
     return per_month.filter(F.col("active_customers") > 0)
+
+
+def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFrame:
+    """Payments of a customer to a merchant in at least ``min_months`` months without a break.
+
+    Each longest unbroken series of months is one row. Transactions are summed per month first, so
+    that the windows see at most one row for each month of a customer and merchant.
+    """
+    paid = transactions.dropna(subset=["merchant_name"]).groupBy(
+        "customer_id", clean_label("merchant_name").alias("merchant"), month_start("transaction_dttm").alias("month")
+    ).agg(F.count("*").alias("_rows"), exact_sum("amount").alias("_amount"))
+    in_order = F.row_number().over(Window.partitionBy("customer_id", "merchant").orderBy("month"))
+    # Months in a row have one month in common that lies as far back as their number.
+    series = paid.withColumn("_before", F.add_months("month", -in_order))
+    return series.groupBy("customer_id", "merchant", "_before").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("months"),
+        F.sum("_rows").alias("transactions"), exact_sum("_amount").alias("total_amount"),
+    ).filter(F.col("months") >= min_months).drop("_before")

@@ -221,7 +221,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, as_of=None, lake: Lake |
 
     Returns one row per step with its outcome. A failed gate leaves that curated table as it
     was, and skips the reports that read it, which also stay as they were. ``lake`` is a new one
-    by default.
+    by default; the tables' versions before the last two are removed from it.
     """
     lines, manifest, contracts = (
         read_table(spark, tables_dir, n) for n in ("landed_lines", "file_mappings", "field_contracts")
@@ -253,6 +253,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, as_of=None, lake: Lake |
         TOP_CUSTOMERS_VIEW, ("transactions",),
         lambda: publish_top_customers_view(lake, lake.name("curated", "transactions")),
     )
+    lake.expire_versions()
     return spark.createDataFrame(
         steps, "step string, target string, passed boolean, message string, rows bigint"
     )

@@ -144,3 +144,6 @@ def monthly_spend_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         *MONTHLY_SPEND_COLUMNS
     )
 
+
+def recurring_payments(spark: SparkSession, tables_dir: str, min_months: int = 3) -> DataFrame:
+    return spend.recurring_payments(_tx(spark, tables_dir), min_months)

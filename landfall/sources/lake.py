@@ -7,12 +7,18 @@ previous version readable and readers never see a half-written table.
 
 A version's folder holds one subfolder per batch of rows. An append writes its own, so it never
 rewrites old rows, and a batch that is written again under its own name replaces only itself.
+
+Versions that nobody needs any more are removed by ``expire_versions``.
 """
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,6 +47,9 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
+        self._lock = threading.Lock()  # held while versions are published, opened or expired
+        self._versions: dict[tuple[str, str], dict[str, bool]] = {}  # folders written here: published?
+        self._readers = Counter()
 
     # names -------------------------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -126,12 +135,19 @@ class Lake:
     ) -> str:
         version = f"{int(time.time() * 1000):013d}_{uuid.uuid4().hex[:6]}"
         folder = self._folder(layer, table, version)
-        self._write_batch(df, folder, partition_by, batch)
         columns = ", ".join(_quote(c) for c in df.columns)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
-            f"AS SELECT {columns} FROM parquet.{_quote(folder)}"
-        )
+        published = False
+        try:
+            self._write_batch(df, folder, partition_by, batch)
+            with self._lock:
+                self.spark.sql(
+                    f"CREATE OR REPLACE VIEW {self.name(layer, table)} "
+                    f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
+                    f"AS SELECT {columns} FROM parquet.{_quote(folder)}"
+                )
+            published = True
+        finally:
+            self._versions.setdefault((layer, table), {})[folder] = published
         return folder
 
     def _write_batch(self, df: DataFrame, folder: str, partition_by: list[str] | None, batch: str) -> None:
@@ -139,3 +155,47 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{folder}/{BATCH_COLUMN}={batch}")
+
+    # old versions ------------------------------------------------------------------------
+    @contextmanager
+    def reading(self, layer: str, table: str) -> Iterator[DataFrame]:
+        """The rows that the table has now; their version stays stored until the block ends."""
+        with self._lock:
+            folder = self.published_folder(layer, table)
+            rows = self.read(layer, table)
+            self._readers[folder] += 1
+        try:
+            yield rows
+        finally:
+            with self._lock:
+                self._readers[folder] -= 1
+
+    def expire_versions(self) -> list[str]:
+        """Remove the versions that nobody needs any more, and what failed writes left behind.
+
+        Each table keeps its published version, the one before it (for readers that have just
+        opened the table) and all that ``reading`` holds open. Only folders that this object wrote
+        are removed; they are returned.
+        """
+        expired = []
+        with self._lock:
+            for (layer, table), written in self._versions.items():
+                current = self.published_folder(layer, table) if self.exists(layer, table) else None
+                before = [folder for folder, published in written.items() if published and folder != current]
+                spared = {current, *before[-1:]}
+                for folder in [f for f in written if f not in spared and not self._readers[f]]:
+                    files, path = self._storage(folder)
+                    files.delete(path, True)
+                    del written[folder]
+                    expired.append(folder)
+        return expired
+
+    def stored_versions(self, layer: str, table: str) -> set[str]:
+        """The folders of all versions of a table that are in storage."""
+        files, path = self._storage(self.location(layer, table))
+        return {f"{self.location(layer, table)}/{found.getPath().getName()}" for found in files.listStatus(path)}
+
+    def _storage(self, folder: str):
+        """The Hadoop file system that holds ``folder``, and its path there."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

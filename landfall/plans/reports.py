@@ -21,6 +21,8 @@ MONTHLY_SPEND_COLUMNS = (
     "avg_transaction_amount",
 )
 
+MONTHLY_SPEND_TABLE = "customer_monthly_spend"
+
 TOP_CUSTOMERS_VIEW = "top_5_percent_customers_ltv"
 
 
@@ -32,7 +34,7 @@ def _cust(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staged_customers")
 
 
-def write_monthly_spend(lake: Lake, report: DataFrame, table: str = "customer_monthly_spend") -> str:
+def write_monthly_spend(lake: Lake, report: DataFrame, table: str = MONTHLY_SPEND_TABLE) -> str:
     """Replace the month-partitioned report table.
 
     Rows are range-partitioned on (month, customer) and sorted, so each customer's rows sit
@@ -51,7 +53,7 @@ def customer_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake.create_layers()
     report = spend.monthly_spend(_tx(spark, tables_dir), _cust(spark, tables_dir))
     write_monthly_spend(lake, report)
-    return lake.read("analysis", "customer_monthly_spend").select(*MONTHLY_SPEND_COLUMNS)
+    return lake.read("analysis", MONTHLY_SPEND_TABLE).select(*MONTHLY_SPEND_COLUMNS)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:

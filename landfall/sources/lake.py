@@ -170,19 +170,19 @@ class Lake:
             with self._lock:
                 self._readers[folder] -= 1
 
-    def expire_versions(self) -> list[str]:
+    def expire_versions(self, spare_previous: bool = True) -> list[str]:
         """Remove the versions that nobody needs any more, and what failed writes left behind.
 
-        Each table keeps its published version, the one before it (for readers that have just
-        opened the table) and all that ``reading`` holds open. Only folders that this object wrote
-        are removed; they are returned.
+        Each table keeps its published version, all that ``reading`` holds open and, unless told
+        otherwise, the version before the published one, for readers that have just opened the
+        table. Only folders that this object wrote are removed; they are returned.
         """
         expired = []
         with self._lock:
             for (layer, table), written in self._versions.items():
                 current = self.published_folder(layer, table) if self.exists(layer, table) else None
                 before = [folder for folder, published in written.items() if published and folder != current]
-                spared = {current, *before[-1:]}
+                spared = {current, *(before[-1:] if spare_previous else ())}
                 for folder in [f for f in written if f not in spared and not self._readers[f]]:
                     files, path = self._storage(folder)
                     files.delete(path, True)

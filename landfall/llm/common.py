@@ -3,10 +3,15 @@
 Several operators work on *blocks*: the documents of one range of ids, packed into one
 compressed Arrow buffer. A block is small enough for one task whatever the corpus size,
 costs one shuffle row, and lets a whole block be hashed or encoded with array operations.
+
+Blocks send values to the tasks that compare them, one row for each pair of block and task. Such a
+row holds one value at least and little beside its values, so that what is sent grows with the
+corpus and no faster, also when there are more tasks than values in a block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +21,8 @@ from pyspark.sql import functions as F
 
 from landfall.session import fresh_dir
 
-BLOCK_BITS = 11  # 2,048 document ids to a block
+BLOCK_BITS = 11  # 2,048 document ids to a block, or fewer where texts are long:
+BLOCK_BYTES = 64 << 20  # text of one block, unless a single document has more
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -57,17 +63,45 @@ def unpack_all(column: pa.ChunkedArray) -> pa.Table | None:
     return pa.concat_tables(tables).combine_chunks() if tables else None
 
 
-def document_blocks(documents: DataFrame) -> DataFrame:
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Arrays of numbers in few bytes, also where they hold one value each."""
+    raw = b"".join(a.tobytes() for a in arrays)
+    return len(raw).to_bytes(4, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpack_arrays(data: pa.Scalar, *kinds: type) -> list[np.ndarray]:
+    """The arrays, all of one length, that ``pack_arrays`` packed; ``kinds`` are their types."""
+    data = data.as_buffer()
+    size = int.from_bytes(data[:4], "little")
+    raw = pa.decompress(data[4:], size, "zstd")
+    widths = [np.dtype(kind).itemsize for kind in kinds]
+    n = size // sum(widths)
+    return [np.frombuffer(raw, kind, n, n * sum(widths[:i])) for i, kind in enumerate(kinds)]
+
+
+def measure(documents: DataFrame) -> tuple[int, int]:
+    """Bytes of all texts, and how many low bits of the ids one block may span."""
+    bits = BLOCK_BITS
+    while True:
+        block = F.shiftright(F.col("doc_id").cast("long"), bits)
+        sizes = documents.groupBy(block).agg(F.sum(F.octet_length("text")).alias("bytes"))
+        total, largest = (x or 0 for x in sizes.agg(F.sum("bytes"), F.max("bytes")).first())
+        if not bits or largest <= BLOCK_BYTES:
+            return total, bits
+        bits = max(0, bits - math.ceil(math.log2(largest / BLOCK_BYTES)))
+
+
+def document_blocks(documents: DataFrame, bits: int) -> DataFrame:
     """``documents`` (doc_id, text) as rows of ``block`` long and ``packed`` binary.
 
-    Blocks are numbered in the order of their documents' ids. One block may come in several
+    Blocks span 2 to the power of ``bits`` ids and are numbered in the order of their documents' ids. One block may come in several
     rows, each with other documents. A null text is packed as an empty one; rows without an id
     are left out.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy() >> BLOCK_BITS
+            keys = batch.column(0).to_numpy() >> bits
             found = np.unique(keys)
             rows = pa.Table.from_batches([batch])
             packed = [pack(rows.filter(pa.array(keys == key))) for key in found]

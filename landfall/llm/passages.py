@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from landfall.llm.common import (
     block_texts,
     document_blocks,
-    pack,
+    measure,
+    pack_arrays,
     read_corpus,
-    unpack,
+    unpack_arrays,
     with_replies,
     written,
 )
@@ -106,7 +107,7 @@ class _Block:
         order = np.argsort(part, kind="stable")
         ends = np.searchsorted(part[order], np.arange(parts, dtype=np.uint64), "right")
         rows = [
-            (i, pack({"hash": chunk}))
+            (i, pack_arrays(chunk))
             for i, chunk in enumerate(np.split(values[order], ends[:-1]))
             if len(chunk)
         ]
@@ -124,7 +125,7 @@ def _compare(sent: pa.Table, earlier_only: bool) -> pa.Table:
     """For each block and each hash it sent: is it in another (or only: an earlier) block?"""
     blocks = sent["block"].to_numpy()
     order = np.argsort(blocks, kind="stable")
-    chunks = [unpack(sent["sent"][int(i)].as_buffer())["hash"].to_numpy() for i in order]
+    chunks = [unpack_arrays(sent["sent"][int(i)], np.uint64)[0] for i in order]
     _, first, place, count = np.unique(
         np.concatenate(chunks), return_index=True, return_inverse=True, return_counts=True
     )
@@ -160,9 +161,9 @@ def cut_repeated_passages(documents: DataFrame, length: int = 13) -> DataFrame:
     only within itself keeps it; other columns are ignored.
     """
     n_levels = len(levels(length))
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, bits = measure(documents)
     parts = 1 + size // 6 // 4 // HASHES_PER_TASK  # words, and anchors among them
-    blocks = document_blocks(documents)
+    blocks = document_blocks(documents, bits)
     replies = None
     for level in range(n_levels):
 

@@ -26,10 +26,13 @@ from landfall.llm.common import (
     BLOCK_BITS,
     block_texts,
     document_blocks,
+    measure,
     pack,
+    pack_arrays,
     read_corpus,
     unpack,
     unpack_all,
+    unpack_arrays,
     with_replies,
     written,
 )
@@ -57,12 +60,12 @@ def _slots(values: np.ndarray, parts: int) -> tuple[np.ndarray, list[np.ndarray]
 
 def _classes(sent: pa.Table) -> pa.Table:
     """For each shingle that blocks sent, the size class (its logarithm) of its total count."""
-    tables = [unpack(x.as_buffer()) for x in sent["packed"]]
-    slots, counts = (np.concatenate([t[c].to_numpy() for t in tables]) for c in ("slot", "count"))
+    rows = [unpack_arrays(x, np.uint32, np.int32) for x in sent["packed"]]
+    slots, counts = map(np.concatenate, zip(*rows))
     _, place = np.unique(slots, return_inverse=True)
     classes = np.log2(np.bincount(place, counts))[place].astype(np.uint8)
-    ends = np.cumsum([t.num_rows for t in tables])[:-1]
-    packed = pa.array([pack({"class": x}) for x in np.split(classes, ends)], pa.binary())
+    ends = np.cumsum([len(slot) for slot, _ in rows])[:-1]
+    packed = pa.array([pack_arrays(x) for x in np.split(classes, ends)], pa.binary())
     return pa.table({"block": sent["block"], "part": sent["part"], "packed": packed})
 
 
@@ -171,8 +174,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     their union or more. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     id in the group. A null, empty or blank text has no shingles and is linked with nothing.
     """
-    blocks = document_blocks(documents)
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, bits = measure(documents)
+    blocks = document_blocks(documents, bits)
     parts = 1 + size // 6 // PER_TASK
 
     def count(table):
@@ -184,7 +187,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         counts = np.bincount(np.searchsorted(known, value), minlength=len(known)).astype(np.int32)
         # The part is in the low bits and the slot in the high ones, so 32 bits are enough.
         slots = (known >> np.uint64(32)).astype(np.uint32)
-        rows = [(i, pack({"slot": slots[at], "count": counts[at]})) for i, at in enumerate(places) if len(at)]
+        rows = [(i, pack_arrays(slots[at], counts[at])) for i, at in enumerate(places) if len(at)]
         return pa.table(
             {
                 "block": pa.array([key[0].as_py()] * len(rows), pa.int64()),
@@ -205,7 +208,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         known, places = _slots(value, parts)
         classes = np.zeros(len(known), np.uint8)
         for part, reply in zip(replies["part"].to_pylist(), replies["packed"]):
-            classes[places[part]] = unpack(reply.as_buffer())["class"].to_numpy()
+            classes[places[part]] = unpack_arrays(reply, np.uint8)[0]
         weight = classes[np.searchsorted(known, value)]
         at, early = _prefixes(_order(value, weight, 0), sizes, percent)
         shared = weight[at] > 0  # nobody else has the others
@@ -215,8 +218,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         at, early, part = at[order], early[order], part[order]
         for start, end in zip(*_runs(part)):
             used, place = np.unique(text[at[start:end]], return_inverse=True)
-            about = pack({"set": sets[used], "size": sizes[used]})
-            tokens = pack({"token": value[at[start:end]], "place": place.astype(np.uint32), "early": early[start:end]})
+            about = pack_arrays(sets[used], sizes[used])
+            tokens = pack_arrays(value[at[start:end]], place.astype(np.uint32), early[start:end])
             out.append((int(part[start]), about, tokens))
         part, about, tokens = zip(*out)
         return pa.table({"part": part, "about": pa.array(about, pa.binary()), "tokens": pa.array(tokens, pa.binary())})
@@ -225,12 +228,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         """Chain the sets that share a prefix shingle and don't differ too much in size."""
         sets, sizes, tokens, early = [], [], [], []
         for about, packed in zip(table["about"], table["tokens"]):
-            about, packed = unpack(about.as_buffer()), unpack(packed.as_buffer())
-            place = packed["place"].to_numpy()
-            sets.append(about["set"].to_numpy()[place])
-            sizes.append(about["size"].to_numpy()[place])
-            tokens.append(packed["token"].to_numpy())
-            early.append(packed["early"].to_numpy())
+            own_sets, own_sizes = unpack_arrays(about, np.int64, np.int64)
+            token, place, first = unpack_arrays(packed, np.uint64, np.uint32, np.bool_)
+            sets.append(own_sets[place])
+            sizes.append(own_sizes[place])
+            tokens.append(token)
+            early.append(first)
         pairs = _chained(*map(np.concatenate, (sets, sizes, tokens, early)), percent)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
@@ -257,7 +260,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         ),
         "members",
     )
-    linked = _linked_members(documents, members, words, percent)
+    linked = _linked_members(documents, members, words, percent, bits)
     named = first.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
         "set", F.coalesce("component", "first").alias("component_id")
     )
@@ -266,7 +269,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     )
 
 
-def _linked_members(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked_members(
+    documents: DataFrame, members: DataFrame, words: int, percent: int, bits: int = BLOCK_BITS
+) -> DataFrame:
     """Compare the members of each group; returns ``node`` and ``component`` of linked ones.
 
     A group of more than a task's share is cut into pieces. Each piece is first compared with
@@ -275,7 +280,7 @@ def _linked_members(documents: DataFrame, members: DataFrame, words: int, percen
     of these is compared with every other piece. So no link is missed, no task gets more than
     two pieces, and pairs known to be connected are never compared.
     """
-    blocks = document_blocks(documents)
+    blocks = document_blocks(documents, bits)
     sizes = members.groupBy("group").agg(F.ceil(F.sum("size") / PIECE).cast("int").alias("pieces"))
     cut = (
         members.join(sizes, "group")
@@ -294,7 +299,7 @@ def _linked_members(documents: DataFrame, members: DataFrame, words: int, percen
 
     def compared(places: DataFrame, meetings: DataFrame | None = None) -> DataFrame:
         """Links within each task; ``meetings`` (task, meets) sends a task's rows on to others."""
-        places = places.distinct().withColumn("block", F.shiftright("doc_id", BLOCK_BITS))
+        places = places.distinct().withColumn("block", F.shiftright("doc_id", bits))
 
         def send(_, packed, wanted):
             out = []

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import block_texts, document_blocks, read_corpus, with_replies
+from landfall.llm.common import block_texts, document_blocks, measure, read_corpus, with_replies
 
 BYTES_PER_PART = 24 << 20  # text whose distinct words one task encodes
 AT_ONCE = 10_000  # words; the library keeps far more about each one than its ids
@@ -81,9 +81,9 @@ def encode(documents: DataFrame, definition: str, with_text: bool = False) -> Da
     them out, as the library does by default. ``with_text`` adds ``text``, decoded from the ids
     as ``decode`` does it, by the task that holds them already.
     """
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, bits = measure(documents)
     parts = 1 + size // BYTES_PER_PART
-    blocks = document_blocks(documents)
+    blocks = document_blocks(documents, bits)
     pieces = _pieces(definition)
     end = len(pieces)  # one more than any id
     schema = "doc_id long, ids binary" + ", text string" * with_text

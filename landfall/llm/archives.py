@@ -6,7 +6,8 @@ gets what WARC asks for and ARC lacks: an identifier, a time in the newer form,
 digest. A payload seen before is not stored again: its record becomes a revisit.
 
 Archives are written and read by Spark's own readers and writers, so they can lie in any store
-that Spark reaches. Each file is read whole by one task; tasks write files of their own size.
+that Spark reaches. Each file is read by one task, which holds its packed bytes and unpacks it
+record by record; tasks write files of their own size.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,53 +43,58 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:end], block[end:]
 
 
+def _opened(data: bytes) -> BinaryIO:
+    """An archive's bytes as a file, unpacked only as far as it is read."""
+    file = io.BytesIO(data)
+    return gzip.GzipFile(fileobj=file) if data[:2] == b"\x1f\x8b" else file
+
+
 def arc_records(data: bytes, name: str) -> Iterator[dict]:
     """The records of one ARC file, except for the version record that starts it."""
-    data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-    at, fields = 0, ARC_FIELDS[b"1"]
-    while at < len(data):
-        if data[at : at + 1] in b"\r\n":
-            at += 1
+    file, after, fields = _opened(data), 0, ARC_FIELDS[b"1"]
+    while line := file.readline():
+        after += len(line)
+        header = line.lstrip(b"\r\n")
+        if not header:
             continue
-        end = data.find(b"\n", at)
-        header = data[at : end if end >= 0 else len(data)].rstrip(b"\r")
+        at = after - len(header)
         is_version = header.startswith(b"filedesc:")
-        parts = header.rsplit(b" ", (ARC_FIELDS[b"1"] if is_version else fields) - 1)
-        if end < 0 or not parts[-1].isdigit():
+        parts = header.rstrip(b"\r\n").rsplit(b" ", (ARC_FIELDS[b"1"] if is_version else fields) - 1)
+        if not header.endswith(b"\n") or not parts[-1].isdigit():
             raise ValueError(f"{name}: no ARC header line at byte {at}")
-        block = data[end + 1 : end + 1 + int(parts[-1])]
+        block = file.read(int(parts[-1]))
+        after += len(block)
         if is_version:
-            version = block.split(b" ", 1)[0]
-            fields = ARC_FIELDS[version]
             # A header line of version 2 also describes the file itself.
-        else:
-            uri, ip, date, kind = (x.decode("utf-8", "replace") for x in parts[:4])
-            head, payload = _split_http(block) if block.startswith(b"HTTP/") else (b"", block)
-            yield {
-                "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}",
-                "type": "response" if head else "resource",
-                "uri": uri,
-                "ip": ip,
-                "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
-                "content_type": "application/http; msgtype=response" if head else kind,
-                "head": head,
-                "payload": payload,
-                "payload_bytes": len(payload),
-                "digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-            }
-        at = end + 1 + int(parts[-1])
+            fields = ARC_FIELDS[block.split(b" ", 1)[0]]
+            continue
+        uri, ip, date, kind = (x.decode("utf-8", "replace") for x in parts[:4])
+        head, payload = _split_http(block) if block.startswith(b"HTTP/") else (b"", block)
+        yield {
+            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}",
+            "type": "response" if head else "resource",
+            "uri": uri,
+            "ip": ip,
+            "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
+            "content_type": "application/http; msgtype=response" if head else kind,
+            "head": head,
+            "payload": payload,
+            "payload_bytes": len(payload),
+            "digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        }
 
 
 def warc_records(data: bytes, name: str) -> Iterator[dict]:
     """The records of one WARC file."""
-    data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-    at = 0
-    while (at := data.find(b"WARC/1.", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        field = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
-        at = end + 4 + int(field["content-length"])
-        block = data[end + 4 : at]
+    file = _opened(data)
+    while line := file.readline():
+        if not line.startswith(b"WARC/1."):
+            continue
+        field = {}
+        while line := file.readline().rstrip(b"\r\n"):
+            key, _, value = line.decode("utf-8", "replace").partition(": ")
+            field[key.lower()] = value
+        block = file.read(int(field["content-length"]))
         head, payload = _split_http(block) if "http" in field.get("content-type", "") else (b"", block)
         digest = field.get("warc-payload-digest", "").removeprefix("sha1:")
         yield {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,3 +48,11 @@ def test_converts_both_versions(spark, tmp_path):
 def test_damaged_header_is_named():
     with pytest.raises(ValueError, match="x: no ARC header line at byte"):
         list(arc_records(arc(1, [(b"u", b"abc")]) + b"rubbish\n", "x"))
+
+
+def test_unpacks_record_by_record():
+    data = gzip.compress(arc(1, [(b"http://a/%d" % i, b"%d " % i + bytes(1 << 20)) for i in range(48)]), 1)
+    tracemalloc.start()
+    assert [r["payload_bytes"] > 1 << 20 for r in arc_records(data, "x")] == [True] * 48
+    assert tracemalloc.get_traced_memory()[1] < 12 << 20
+    tracemalloc.stop()

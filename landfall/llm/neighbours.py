@@ -1,7 +1,8 @@
 """Nearest vectors by cosine: probed lists, scanned a few dimensions at a time.
 
 Vectors fall into lists around centres fitted on a bounded sample; a query probes the lists
-nearest to it. Within a list, vectors are turned by one random rotation, which spreads distance
+nearest to it. The sample also tells how many lists that must be: few where vectors gather in
+clusters, about half of them where they are spread evenly. Within a list, vectors are turned by one random rotation, which spreads distance
 evenly over the columns. So the distance over the first columns foretells the whole one, and a
 candidate is given up as soon as a test says that it is farther than the best found so far.
 Survivors are scored exactly, in double precision, on the vectors as given.
@@ -20,11 +21,13 @@ from landfall.llm.common import read_corpus, written
 
 SAMPLE = 20_000  # vectors that the lists' centres are fitted on
 MOST_LISTS = 1024
-PROBED = 0.25  # share of the lists that a query probes, and at least:
-LEAST_PROBED = 16
+FOUND = 0.95  # share of the nearest vectors that the probed lists are to hold
+ASKED = 400  # vectors of the sample that tell how many lists that takes
 PIECE = 4096  # vectors, or queries, of one list in one task
 COLUMNS = 16  # dimensions added between two tests
-DOUBT = 2.1  # how sure the test is before it gives up a candidate; more is surer
+MANY = 20  # of so many candidates one must be left to go on with all of them together
+AT_ONCE = 1 << 22  # numbers compared at once in a task
+DOUBT = 1.6  # how sure the test is before it gives up a candidate; more is surer
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -55,34 +58,71 @@ def _centres(sample: np.ndarray, lists: int) -> np.ndarray:
     return centres
 
 
-def scan(queries: np.ndarray, vectors: np.ndarray, keys: np.ndarray, count: int) -> list[tuple]:
-    """For each query, its ``count`` nearest of ``vectors``: (query, vector, cosine) by number.
+def _lists_to_probe(sample: np.ndarray, centres: np.ndarray, count: int) -> int:
+    """How many of the lists nearest to a vector hold nearly all of its ``count`` nearest others."""
+    if len(sample) < 2:
+        return 1
+    asked = np.random.default_rng(4).choice(len(sample), min(ASKED, len(sample)), replace=False)
+    cosines = sample[asked] @ sample.T
+    cosines[np.arange(len(asked)), asked] = -2
+    count = min(count, len(sample) - 1)
+    nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
+    lists = (sample @ centres.T).argmax(axis=1)[nearest]
+    place = np.argsort(np.argsort(-(sample[asked] @ centres.T), axis=1), axis=1)
+    return int(np.ceil(np.quantile(np.take_along_axis(place, lists, axis=1), FOUND))) + 1
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of ``a`` to every row of ``b``."""
+    return np.einsum("ij,ij->i", a, a)[:, None] + np.einsum("ij,ij->i", b, b) - 2 * a @ b.T
+
+
+def scan(
+    queries: np.ndarray, vectors: np.ndarray, keys: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each query, its ``count`` nearest of ``vectors``: queries and vectors by number, cosines.
 
     Equal cosines go by smaller key.
     """
     width = vectors.shape[1]
     turn = np.linalg.qr(np.random.default_rng(2).standard_normal((width, width)))[0]
-    units = _unit(vectors)
-    turned, asked, exact = units @ turn, _unit(queries) @ turn, _unit(queries)
+    units, exact = _unit(vectors), _unit(queries)
+    turned, asked = units @ turn, exact @ turn
     steps = np.arange(COLUMNS, width, COLUMNS)
     limits = steps / width * (1 + DOUBT / np.sqrt(steps)) ** 2
+    count, tried = min(count, len(units)), min(8 * count, len(units))
     out = []
-    for q, row in enumerate(asked):
-        first = ((turned[: 8 * count] - row) ** 2).sum(axis=1)
-        left, far = np.arange(len(turned)), np.zeros(len(turned))
-        if len(turned) > 8 * count:
-            bound = np.partition(first, count - 1)[count - 1]
-            for start, limit in zip(np.append(0, steps), limits):
-                gap = turned[left, start : start + COLUMNS] - row[start : start + COLUMNS]
-                far = far[: len(left)] + np.einsum("ij,ij->i", gap, gap)
-                near = far <= bound * limit + 1e-9
-                left, far = left[near], far[near]
-        # The nearest of the first rows always stay, so that no query comes back short.
-        left = np.union1d(left, np.argsort(first, kind="stable")[:count])
-        score = (units[left] * exact[q]).sum(axis=1)
-        best = np.lexsort((keys[left], -score))[:count]
-        out += [(q, int(left[i]), float(score[i])) for i in best]
-    return out
+    for start in range(0, len(asked), size := max(1, AT_ONCE // turned.size)):
+        rows = asked[start : start + size]
+        far = _distances(rows[:, :COLUMNS], turned[:, :COLUMNS])
+        # The nearest by the first columns, measured in full, bound what can be among the best.
+        some = np.argpartition(far, tried - 1, axis=1)[:, :tried]
+        whole = ((turned[some] - rows[:, None]) ** 2).sum(axis=2)
+        best = np.argpartition(whole, count - 1, axis=1)[:, :count]
+        bound = np.take_along_axis(whole, best, axis=1).max(axis=1)
+        sure = np.zeros(far.shape, bool)
+        np.put_along_axis(sure, np.take_along_axis(some, best, axis=1), True, axis=1)
+        near, tests = np.ones(far.shape, bool), list(zip(steps, limits))
+        # While many are left, a matrix product adds the next columns; then each pair is on its own.
+        while tests:
+            at, limit = tests.pop(0)
+            near &= sure | (far <= bound[:, None] * limit + 1e-9)
+            if not tests or np.count_nonzero(near) < near.size / MANY:
+                break
+            far += _distances(rows[:, at : at + COLUMNS], turned[:, at : at + COLUMNS])
+        q, v = np.nonzero(near)
+        far, sure = far[q, v], sure[q, v]
+        for later, limit in tests:
+            gap = turned[v, at : at + COLUMNS] - rows[q, at : at + COLUMNS]
+            far = far + np.einsum("ij,ij->i", gap, gap)
+            near = sure | (far <= bound[q] * limit + 1e-9)
+            q, v, far, sure, at = q[near], v[near], far[near], sure[near], later
+        score = (units[v] * exact[start + q]).sum(axis=1)
+        order = np.lexsort((keys[v], -score, q))
+        q, v, score = q[order], v[order], score[order]
+        top = np.arange(len(q)) - np.searchsorted(q, q) < count
+        out.append((start + q[top], v[top], score[top]))
+    return tuple(map(np.concatenate, zip(*out)))
 
 
 def nearest_vectors(
@@ -119,7 +159,11 @@ def nearest_vectors(
     share = min(1.0, 1.2 * SAMPLE / max(total, 1))
     sample = distinct.sample(share, seed=3).limit(SAMPLE) if share < 1 else distinct
     points = sample.select("vector").toArrow()["vector"]
-    centres = _centres(_unit(_matrix(points, width)), min(lists, len(points))) if len(points) else np.zeros((1, width))
+    centres, probed = np.zeros((1, width)), 1
+    if len(points):
+        units = _unit(_matrix(points, width))
+        centres = _centres(units, min(lists, len(units)))
+        probed = _lists_to_probe(units, centres, count)
     lists = len(centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +176,6 @@ def nearest_vectors(
     sizes = np.zeros(lists, np.int64)
     for row in held.groupBy("list").count().collect():  # at most MOST_LISTS rows
         sizes[row["list"]] = row["count"]
-    probed = max(LEAST_PROBED, round(PROBED * lists))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,20 +200,11 @@ def nearest_vectors(
         return df.join(F.broadcast(cuts), "list").select("key", "vector", "list", own_piece, other_piece)
 
     def search(held_rows, asked_rows):
-        if not held_rows.num_rows or not asked_rows.num_rows:
-            found = []
-        else:
-            keys = held_rows["key"].to_numpy()
+        q, v, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        if held_rows.num_rows and asked_rows.num_rows:
             queries, vectors = (_matrix(t["vector"], width) for t in (asked_rows, held_rows))
-            found = scan(queries, vectors, keys, count + 1)
-        q, v, score = zip(*found) if found else ((), (), ())
-        return pa.table(
-            {
-                "asked": asked_rows["key"].take(pa.array(q, pa.int64())),
-                "key": held_rows["key"].take(pa.array(v, pa.int64())),
-                "score": pa.array(score, pa.float64()),
-            }
-        )
+            q, v, score = scan(queries, vectors, held_rows["key"].to_numpy(), count + 1)
+        return pa.table({"asked": asked_rows["key"].take(pa.array(q)), "key": held_rows["key"].take(pa.array(v)), "score": score})
 
     task = ["list", "of_held", "of_asked"]
     found = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,12 +51,25 @@ def test_small_and_odd_vectors(spark):
     assert nearest_vectors(few.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
 
 
+def recall(got, want):
+    assert set(got) == set(want)
+    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
+    return hits / sum(map(len, want.values()))
+
+
 def test_recall(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding").collect()
     want = brute_force([tuple(r) for r in rows], [r.vec_id for r in rows if r.vec_id % 50 == 0])
-    got = found(nearest_embeddings(spark, f"{data_root}/sf0.1"))
-    assert set(got) == set(want)
-    hits = sum(len({i for i, _ in got[q]} & {i for i, _ in want[q]}) for q in want)
-    total = sum(map(len, want.values()))
-    print("recall", hits / total)
-    assert hits >= 0.9 * total
+    assert recall(found(nearest_embeddings(spark, f"{data_root}/sf0.1")), want) >= 0.9
+
+
+@pytest.mark.parametrize("size, clusters", [(8_000, 0), (32_000, 0), (32_000, 600)])
+def test_recall_holds_as_the_table_grows(spark, size, clusters):
+    rng = np.random.default_rng(size)
+    vectors = rng.standard_normal((size, 32))
+    if clusters:
+        vectors = 0.4 * vectors + rng.standard_normal((clusters, 32))[rng.integers(0, clusters, size)]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(size), "embedding": list(vectors)}))
+    got = found(nearest_vectors(table, "vec_id", "embedding", F.col("vec_id") % 100 == 0))
+    want = brute_force(list(enumerate(vectors.tolist())), range(0, size, 100))
+    assert recall(got, want) >= 0.9

@@ -66,7 +66,7 @@ def run_arrival_stream(
     schema = spark.read.parquet(f"{events_folder}/{events_glob}").schema
 
     def arrivals() -> DataFrame:
-        events = file_stream(spark, events_folder, schema, events_glob, files_per_batch=1)
+        events = file_stream(spark, events_folder, schema, events_glob)
         return events.filter(is_load_trigger(bucket)).select(F.col("name").alias("file_path"), "generation", "event_ts")
 
     new = arrivals().dropDuplicates(VERSION).writeStream

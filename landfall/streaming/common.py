@@ -15,13 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 256 << 20  # Parquet files of one micro-batch, unless a single file is larger
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A stream of the rows of Parquet files landing in ``folder``.
+
+    ``file_glob`` names the files, or folders that hold the files, as larger tables have them. A
+    batch takes ``files_per_batch`` files, or else as many as ``BATCH_BYTES`` allows, so that a
+    table in many small files needs few batches.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    # The braces make any name a pattern: Spark takes a plain path for a folder, never for a file.
+    return reader.parquet(f"{folder}/{{{file_glob}}}")
 
 
 def keep_updates(updates_path: str):

@@ -33,7 +33,7 @@ def run_monthly_spend_stream(
 ) -> DataFrame:
     """Drain the transaction stream into the update log under ``work_dir``; read the table."""
     schema = spark.read.parquet(f"{source_folder}/{file_glob}").schema
-    stream = file_stream(spark, source_folder, schema, file_glob, files_per_batch=1)
+    stream = file_stream(spark, source_folder, schema, file_glob)
     writer = (
         monthly_spend_updates(stream)
         .writeStream.outputMode("update")

@@ -23,7 +23,7 @@ def reject_count_updates(log: DataFrame) -> DataFrame:
 
 def run_reject_count_stream(spark: SparkSession, source_folder: str, file_glob: str, work_dir: str) -> DataFrame:
     schema = spark.read.parquet(f"{source_folder}/{file_glob}").schema
-    stream = file_stream(spark, source_folder, schema, file_glob, files_per_batch=1)
+    stream = file_stream(spark, source_folder, schema, file_glob)
     writer = (
         reject_count_updates(stream)
         .writeStream.outputMode("update")

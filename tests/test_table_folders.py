@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 from landfall.streaming.arrivals import arrival_ingest_stream
+from landfall.streaming.monthly_spend import streaming_monthly_spend
 
 DAY = dt.datetime(2025, 3, 1, 9)
 
@@ -40,3 +41,14 @@ def test_arrivals_are_read_from_a_folder(spark):
     assert sorted(map(tuple, got.collect())) == [
         ("data/accounts.csv", DAY, 1, 1), ("data/other.csv", DAY + dt.timedelta(hours=2), None, None)
     ]
+
+
+def test_monthly_spend_is_read_from_a_folder(spark):
+    payments = [("C1", DAY, 2.0), ("C1", DAY, 4.0), ("C2", DAY, 1.0)]
+    folder = _folders(
+        spark,
+        staged_transactions=("customer_id string, transaction_dttm timestamp, amount double", payments),
+        staged_customers=("customer_id string, first_name string, last_name string", [("C1", "Ann", "Lee")]),
+    )
+    got = streaming_monthly_spend(spark, folder).select("customer_id", "full_name", "total_monthly_spend", "avg_transaction_amount")
+    assert sorted(map(tuple, got.collect())) == [("C1", "Ann Lee", 6.0, 3.0), ("C2", None, 1.0, 1.0)]

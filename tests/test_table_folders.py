@@ -7,6 +7,7 @@ import tempfile
 
 from landfall.streaming.arrivals import arrival_ingest_stream
 from landfall.streaming.monthly_spend import streaming_monthly_spend
+from landfall.streaming.reject_counts import streaming_reject_counts
 
 DAY = dt.datetime(2025, 3, 1, 9)
 
@@ -52,3 +53,10 @@ def test_monthly_spend_is_read_from_a_folder(spark):
     )
     got = streaming_monthly_spend(spark, folder).select("customer_id", "full_name", "total_monthly_spend", "avg_transaction_amount")
     assert sorted(map(tuple, got.collect())) == [("C1", "Ann Lee", 6.0, 3.0), ("C2", None, 1.0, 1.0)]
+
+
+def test_reject_counts_are_read_from_a_folder(spark):
+    log = [("customers", DAY), ("customers", DAY), ("accounts", DAY)]
+    folder = _folders(spark, quarantine_log=("table string, ingestion_ts timestamp", log))
+    got = streaming_reject_counts(spark, folder)
+    assert sorted(map(tuple, got.collect())) == [("accounts", DAY.date(), 1), ("customers", DAY.date(), 2)]

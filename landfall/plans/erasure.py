@@ -16,6 +16,8 @@ from landfall.plans.history import HISTORY_TABLE
 from landfall.session import fresh_dir
 from landfall.sources.lake import QUARANTINE_TABLE, Lake
 
+MAX_BROADCAST_PLACES = 20_000  # each names its file, and so takes several times the memory of an id
+
 LANDED_TABLES = ("landed_lines", "nested_lines")  # lines kept as they came, in the landing layer
 
 # What the report counts, and the tables that each count adds up, with the column to search. Tables
@@ -87,7 +89,8 @@ def erase_customers(lake: Lake, ids: DataFrame) -> DataFrame:
         found = spark.read.parquet(f"{work}/found-{n}")
         counted.append(found.groupBy("customer_id").agg(F.lit(count).alias("count"), F.count("*").alias("rows")))
         places = found.select("_place").distinct()
-        lake.replace(layer, table, rows.join(broadcast_if_bounded(places), "_place", "left_anti").select(*columns))
+        gone = broadcast_if_bounded(places, MAX_BROADCAST_PLACES)
+        lake.replace(layer, table, rows.join(gone, "_place", "left_anti").select(*columns))
     sums = [F.coalesce(F.sum(F.when(F.col("count") == c, F.col("rows"))), F.lit(0)).alias(c) for c in COUNTS]
     reduce(DataFrame.union, counted).groupBy("customer_id").agg(*sums).write.parquet(f"{work}/report")
     _rebuild_reports(lake)

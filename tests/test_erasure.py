@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from landfall.operators.cleaning import CUSTOMER_COLUMNS
+from landfall.operators.joins import broadcast_if_bounded
 from landfall.plans.erasure import COUNTS, ErasureIncomplete, erase_customers
 from landfall.plans.reports import MONTHLY_SPEND_TABLE
 from landfall.session import fresh_dir, run_suffix
@@ -77,3 +78,11 @@ def test_versions_that_cannot_be_removed_are_named(lake):
             erased(lake, "c1")
         assert rows.count() == 6
     assert erased(lake, "c1") == {"C1": (0, 0, 0, 0)}
+
+
+def test_many_small_rows_are_not_broadcast(spark):
+    """What has more rows than the bound never goes through the driver, however small it looks."""
+    joined = spark.range(10).join(broadcast_if_bounded(spark.range(20), max_rows=5), "id", "left_anti")
+    assert joined.count() == 0
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

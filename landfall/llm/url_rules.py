@@ -86,10 +86,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
     found = pages.filter("instr(url, '://') > 0").select("url", F.explode(tags).alias("tag"))
     found = found.select("url", F.replace(to, F.lit("&amp;"), F.lit("&")).alias("to"))
-    return (
-        found.select("url", _resolved(F.col("to"), F.col("url")).alias("alias")).dropna()
-        .select("url", _without_dots(F.col("alias")).alias("alias"))
-    )
+    # Exploding keeps these long expressions apart: filters would repeat them inside each other.
+    whole = found.select("url", F.explode(F.array(_resolved(F.col("to"), F.col("url")))).alias("alias")).dropna()
+    return whole.select("url", F.explode(F.array(_without_dots(F.col("alias")))).alias("alias"))
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     rule and is allowed, unless an alias is blocked.
     """
     a, b = links.columns[:2]
-    ends = links.select(F.col(a).alias("url"), F.col(b).alias("alias")).dropna().distinct()
+    ends = written(links.select(F.col(a).alias("url"), F.col(b).alias("alias")).dropna().distinct(), "links")
     urls = pages.select("url").union(ends.select("url")).union(ends.select("alias")).dropna().distinct()
     judged = written(
         _with_rule(urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")), rules),

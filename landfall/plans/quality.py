@@ -5,6 +5,7 @@ and promotion of a staged table to the curated layer.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from landfall.sources.tables import read_table
 DEFAULT_AS_OF = "2025-12-31"
 AS_OF_SETTING = "landfall.as_of"
 
+PAIRS_PER_TASK = 4_000_000  # values that one task of a column profile tells apart, about 600 MB
+
 
 def run_date(spark: SparkSession, as_of: str | dt.date | None = None) -> str | dt.date:
     if as_of is not None:
@@ -119,37 +122,25 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
         value = F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in float_columns else F.col(c)
         return value.cast("string")
 
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                as_text(c).alias("value"),
-                (has_outer_whitespace(F.col(c)) if c in text_columns else F.lit(None).cast("boolean")).alias(
-                    "padded"
-                ),
-            )
-            for c in df.columns
-        ]
-    )
-    per_value = (
-        df.select(F.inline(pairs))
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("_n"), F.first("padded").alias("_padded"))
-    )
-    text = F.array(*[F.lit(c) for c in sorted(text_columns)]) if text_columns else F.array().cast("array<string>")
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
-    return names.join(per_value, "column", "left").groupBy("column").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulls"),
+    tasks = math.ceil(df.count() * len(df.columns) / PAIRS_PER_TASK)
+    if tasks > df.rdd.getNumPartitions():
+        df = df.repartition(tasks, *[as_text(c) for c in df.columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), as_text(c).alias("value")) for c in df.columns])
+    per_value = df.select(F.inline(pairs)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    # Summed before the names join, so that no task gathers all the values of a column.
+    per_column = per_value.groupBy("column").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("nulls"),
         F.count("value").alias("distinct_values"),
-        F.coalesce(F.sum(F.when(F.col("_padded"), F.col("_n"))), F.lit(0)).cast("bigint").alias("_padded"),
-    ).select(
+        F.sum(F.when(has_outer_whitespace(F.col("value")), F.col("_n"))).alias("padded"),
+    )
+    names = df.sparkSession.createDataFrame([(c, c in text_columns) for c in df.columns], "column string, text boolean")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows", "nulls", "distinct_values", "padded")}
+    return names.join(per_column, "column", "left").select(
         F.lit(table).alias("table"),
         "column",
-        "rows",
-        "nulls",
-        "distinct_values",
-        F.when(F.array_contains(text, F.col("column")), F.col("_padded")).alias("padded"),
+        *[counts[c].alias(c) for c in ("rows", "nulls", "distinct_values")],
+        F.when(F.col("text"), counts["padded"]).alias("padded"),
     )
 
 

@@ -163,6 +163,21 @@ def test_column_profile_matches_pandas(spark, folder):
     assert got == expected
 
 
+def test_column_profile_joins_sums_only(spark):
+    """The join deals rows by column, so it takes one row for each column, not one for each value."""
+    profile = quality.profile_columns(spark.range(3), "numbers")
+    assert profile.collect()[0][:5] == ("numbers", "id", 3, 0, 3)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_column_profile_of_a_table_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PAIRS_PER_TASK", 1)
+    rows = spark.createDataFrame([("a ", 0.0), ("a ", -0.0), (None, 2.0)] * 20, "name string, amount double").coalesce(1)
+    got = {tuple(r) for r in quality.profile_columns(rows, "t").collect()}
+    assert got == {("t", "name", 60, 20, 1, 40), ("t", "amount", 60, 0, 2, None)}
+
+
 def test_scratch_folders_are_fresh(spark):
     first, second = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert first != second and not os.path.exists(first)

@@ -150,7 +150,9 @@ def apply_clean_step(spark: SparkSession, table: str, staged: DataFrame, steps:
         return step(staged)
     view = f"staged_{table}_{run_suffix()}"
     staged.createOrReplaceTempView(view)
-    return spark.sql(step, args={"staged": view})
+    stepped = spark.sql(step, args={"staged": view})
+    spark.catalog.dropTempView(view)  # the result no longer needs the name
+    return stepped
 
 
 def custom_clean_step(spark: SparkSession, tables_dir: str, as_of=None, steps: dict[str, CleanStep] | None = None) -> DataFrame:
@@ -184,6 +186,8 @@ def run_analysis_step(
         df.createOrReplaceTempView(view)
         args[key] = view
     result = spark.sql(sql, args=args)
+    for view in args.values():  # the result no longer needs the names
+        spark.catalog.dropTempView(view)
     if name is None or lake is None:
         return result
     lake.replace("analysis", name, result)

@@ -118,3 +118,10 @@ def test_full_refresh_runs_every_step_in_order(spark, folder):
             assert (s["message"] is None) == s["passed"]
             if not s["passed"]:
                 assert s["message"].startswith("Validation failed: ")
+
+
+def test_steps_leave_no_views_in_the_session(spark):
+    rows = refresh.run_analysis_step(spark, "SELECT id FROM IDENTIFIER(:numbers)", {"numbers": spark.range(3)})
+    stepped = refresh.apply_clean_step(spark, "numbers", rows, {"numbers": "SELECT id + 1 AS id FROM IDENTIFIER(:staged)"})
+    assert not [t.name for t in spark.catalog.listTables() if t.isTemporary and t.name.startswith(("numbers_", "staged_numbers_"))]
+    assert sorted(r.id for r in stepped.collect()) == [1, 2, 3]

@@ -25,7 +25,8 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
     batch takes ``files_per_batch`` files, or else as many as ``BATCH_BYTES`` allows, so that a
     table in many small files needs few batches.
     """
-    reader = spark.readStream.schema(schema)
+    # The base path makes Spark read the columns that partitioned tables keep in their folders' names.
+    reader = spark.readStream.schema(schema).option("basePath", folder)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -60,3 +60,12 @@ def test_reject_counts_are_read_from_a_folder(spark):
     folder = _folders(spark, quarantine_log=("table string, ingestion_ts timestamp", log))
     got = streaming_reject_counts(spark, folder)
     assert sorted(map(tuple, got.collect())) == [("accounts", DAY.date(), 1), ("customers", DAY.date(), 2)]
+
+
+def test_monthly_spend_of_a_partitioned_table(spark):
+    folder = _folders(spark, staged_customers=("customer_id string, first_name string, last_name string", [("C1", "Ann", "Lee")]))
+    payments = [("C1", DAY, 2.0), ("C1", DAY, 4.0), ("C2", DAY, 1.0)]
+    table = spark.createDataFrame(payments, "customer_id string, transaction_dttm timestamp, amount double")
+    table.write.partitionBy("customer_id").parquet(f"{folder}/staged_transactions.parquet")
+    got = streaming_monthly_spend(spark, folder).select("customer_id", "full_name", "total_monthly_spend")
+    assert sorted(map(tuple, got.collect())) == [("C1", "Ann Lee", 6.0), ("C2", None, 1.0)]

@@ -69,3 +69,11 @@ def test_monthly_spend_of_a_partitioned_table(spark):
     table.write.partitionBy("customer_id").parquet(f"{folder}/staged_transactions.parquet")
     got = streaming_monthly_spend(spark, folder).select("customer_id", "full_name", "total_monthly_spend")
     assert sorted(map(tuple, got.collect())) == [("C1", "Ann Lee", 6.0), ("C2", None, 1.0)]
+
+
+def test_reject_counts_of_a_partitioned_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = spark.createDataFrame([("customers", DAY), ("customers", DAY), ("accounts", DAY)], "table string, ingestion_ts timestamp")
+    log.write.partitionBy("table").parquet(f"{folder}/quarantine_log.parquet")
+    got = streaming_reject_counts(spark, folder)
+    assert sorted(map(tuple, got.collect())) == [("accounts", DAY.date(), 1), ("customers", DAY.date(), 2)]
